@@ -71,3 +71,32 @@ def cut_lineage(spark: SparkSession, df, job: str):
     path = new_work_dir(spark, job)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+_SHIPPED_CONF = "spark.civicflow.shippedTo"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``civicflow`` importable in Python workers.
+
+    Operators that run Python in tasks refer to functions of this package, so
+    the workers must be able to import it even when it is not installed on the
+    executors. The package is zipped once per application and added with
+    ``addPyFile``, which Spark distributes to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if spark.conf.get(_SHIPPED_CONF, None) == app:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="civicflow-pkg-"), "civicflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.join("civicflow", os.path.relpath(full, package_dir)))
+    sc.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, app)

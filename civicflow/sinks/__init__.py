@@ -22,8 +22,16 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "append") -> None:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """CSV files that each start with a header line; nulls are empty fields."""
-    df.write.mode(mode).option("header", "true").csv(path)
+    """CSV files that each start with a header line; nulls are empty fields and
+    text keeps its surrounding spaces."""
+    (df.write.mode(mode).option("header", "true")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+
+
+def read_csv(spark, path: str, schema: str):
+    """Read a CSV log written by ``write_csv`` (text kept verbatim)."""
+    return (spark.read.schema(schema).option("header", "true")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civicflow.session import ship_package
+
 # (name, number, type) of each message; "F" is a measurement whose width
 # depends on the dialect. Types: s string, i int32, d double, m:<Msg> message,
 # r repeated int32.
@@ -115,7 +117,7 @@ def decode_payloads(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     from google.protobuf.message import DecodeError
 
     keep = keep if keep is not None else ["seq"]
-    src = df.select(*keep, "dialect", "value")
+    src = df.select(*dict.fromkeys([*keep, "dialect", "value"]))
     keep_schema = T.StructType([src.schema[c] for c in keep])
     out_schema = decode_schema(keep_schema)
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in out_schema.fields])
@@ -142,6 +144,7 @@ def decode_payloads(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
                 rows["_error"].append(error)
             yield pa.RecordBatch.from_pydict(rows, schema=arrow_schema)
 
+    ship_package(df.sparkSession)
     return src.mapInArrow(run, out_schema)
 
 
@@ -186,6 +189,7 @@ def encode_events(df: DataFrame, dialect: str = "double") -> DataFrame:
                 {"seq": cols["seq"], "key": [b.encode("utf-8") for b in cols["bus_id"]], "value": values},
                 schema=pa.schema([("seq", pa.int64()), ("key", pa.binary()), ("value", pa.binary())]))
 
+    ship_package(df.sparkSession)
     return src.mapInArrow(run, schema)
 
 
