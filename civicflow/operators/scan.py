@@ -31,22 +31,28 @@ def with_key(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
     return df.withColumn(GLOBAL_KEY, F.lit(0)), [GLOBAL_KEY]
 
 
-def join_summary(df: DataFrame, summary: DataFrame, on: list[str],
-                 max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Left-join a summary, broadcasting it only when its size is checked small."""
-    summary = summary.persist()
-    small = summary.limit(max_rows + 1).count() <= max_rows
-    return df.join(F.broadcast(summary) if small else summary, on, "left")
+def join_summary(df: DataFrame, summary: DataFrame, on: list[str]) -> DataFrame:
+    """Left-join a per-key or per-chunk summary.
+
+    No broadcast hint: adaptive execution measures the summary at run time
+    and broadcasts it only when it is under the broadcast threshold, else it
+    stays a shuffle join.
+    """
+    return df.join(summary, on, "left")
 
 
 def assign_chunks(df: DataFrame, keys: list[str], order_value: Column,
-                  chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                  chunk_rows: int = DEFAULT_CHUNK_ROWS, max_keys: int = BROADCAST_ROWS) -> DataFrame:
     """Add ``_chunk``: consecutive ranges of ``order_value`` per key.
 
     Each key's span of the order value is cut into ceil(rows / chunk_rows)
     ranges of equal width, so chunk numbers grow with the order and a key's
     chunk holds about ``chunk_rows`` rows when its rows are spread evenly.
     Equal order values always share a chunk.
+
+    The per-key (start, width) table is small: when it has at most
+    ``max_keys`` rows (checked) it is folded into the plan as a literal map,
+    so no join is needed; otherwise it is joined.
     """
     df = df.withColumn("_ord", order_value.cast("long"))
     stats = (df.groupBy(*keys)
@@ -55,6 +61,16 @@ def assign_chunks(df: DataFrame, keys: list[str], order_value: Column,
                      F.greatest(F.lit(1).cast("long"),
                                 F.ceil((F.col("_hi") - F.col("_lo") + 1) /
                                        F.ceil(F.col("_n") / F.lit(float(chunk_rows))))).alias("_width")))
+    rows = stats.limit(max_keys + 1).collect() if len(keys) == 1 else None
+    if rows is not None and len(rows) <= max_keys:
+        key = keys[0]
+        if not rows:
+            return df.withColumn(CHUNK, F.lit(0).cast("long")).drop("_ord")
+        starts = F.map_from_arrays(F.lit([r[key] for r in rows]), F.lit([int(r["_lo"]) for r in rows]))
+        widths = F.map_from_arrays(F.lit([r[key] for r in rows]), F.lit([int(r["_width"]) for r in rows]))
+        chunk = F.floor((F.col("_ord") - F.element_at(starts, F.col(key))) /
+                        F.element_at(widths, F.col(key))).cast("long")
+        return df.withColumn(CHUNK, chunk).drop("_ord")
     out = join_summary(df, stats, keys)
     return (out.withColumn(CHUNK, F.floor((F.col("_ord") - F.col("_lo")) / F.col("_width")).cast("long"))
             .drop("_lo", "_width", "_ord"))
