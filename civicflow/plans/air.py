@@ -173,15 +173,20 @@ SELECT seq, location, timestamp, true AS closed_down,
        'Air quality at ' || location || ' is too bad, the area is closed down. Find alternative routes.' AS message
 FROM valid_air WHERE closed_down"""
 
-ROUTED_AIR_SQL = f"""WITH {VALID_AIR_SQL}
-SELECT seq, 'ProcessedAirQualityData' AS topic, location, timestamp, (pm2_5 + pm10) + o3 AS airquality_index,
+def routed_air_sql(processed: str, alert: str, dest_col: str) -> str:
+    """Reference SQL of ``operators.air.route`` over the raw air table."""
+    return f"""WITH {VALID_AIR_SQL}
+SELECT seq, '{processed}' AS {dest_col}, location, timestamp, (pm2_5 + pm10) + o3 AS airquality_index,
        CASE WHEN (pm2_5 + pm10) + o3 > 180 THEN true END AS restricted, CAST(NULL AS VARCHAR) AS message
 FROM valid_air
 UNION ALL
-SELECT seq, 'RestrictedAreaAlerts', location, timestamp, (pm2_5 + pm10) + o3, true,
+SELECT seq, '{alert}', location, timestamp, (pm2_5 + pm10) + o3, true,
        'Air quality at ' || location || ' is too bad, the area is restricted. Find alternative routes.'
 FROM valid_air WHERE (pm2_5 + pm10) + o3 > 180"""
 
+
+ROUTED_AIR_SQL = routed_air_sql(A.TOPIC_PROCESSED, A.TOPIC_ALERTS, "topic")
+
 RESTRICTED_HOURS_SQL = f"""WITH {VALID_AIR_SQL}
 SELECT location, date_trunc('hour', make_timestamp(CAST(trunc(timestamp * 1e6) AS BIGINT))) AS hour,
        count(*) AS readings, count(*) FILTER (WHERE (pm2_5 + pm10) + o3 > 180) AS restricted_readings,

@@ -119,3 +119,40 @@ def live_map_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.map_contents(spark, work + "/feed")
 
 
+
+
+# Reference SQL (DuckDB) for the final results of the streams, used by the tests.
+
+def _sql():
+    from civicflow.plans import air, bus, service
+
+    archive_table = air.AIR_INGEST_SQL.replace(
+        "SELECT v.seq, v.location,",
+        "SELECT v.seq, CAST(make_timestamp(CAST(trunc(v.timestamp * 1e6) AS BIGINT)) AS DATE) AS date, v.location,")
+    stats = f"""SELECT t.bus_id, t.total_passengers, e.min_running_total, e.max_running_total
+FROM ({bus.PASSENGER_TOTALS_SQL}) t JOIN ({bus.RUNNING_EXTREMES_SQL}) e USING (bus_id)"""
+    arrivals = """WITH d AS (SELECT DISTINCT ON (seq) *, sqrt((location.lat - 47.560e0) ** 2 + (location.lon - 7.590e0) ** 2) * 111.32e0 AS km
+FROM station_positions ORDER BY seq),
+m AS (SELECT *, CASE WHEN km IS NULL OR speed IS NULL THEN NULL WHEN speed <= 0 THEN 'inf'::DOUBLE
+      ELSE km / speed * 60e0 END AS minutes FROM d)
+SELECT seq, bus_id, location, {'lat': 47.560e0, 'lon': 7.590e0} AS destination, km AS distance_km, minutes AS arrival_minutes,
+       CASE WHEN minutes IS NOT NULL THEN 'Bus ' || coalesce(bus_id, 'None') || ' will arrive in approximately '
+            || CASE WHEN isinf(minutes) THEN 'inf' ELSE printf('%.2f', minutes) END || ' minutes.' END AS notice
+FROM m"""
+    replay = """SELECT g.group_id, d.seq, d.bus_id, d.timestamp
+FROM (SELECT DISTINCT ON (seq) seq, bus_id, timestamp FROM bus_readings ORDER BY seq) d,
+     (VALUES ('group1'), ('group2'), ('group3')) g(group_id)"""
+    return {
+        "air_quality_alert_stream": air.routed_air_sql("processed", "alert", "destination"),
+        "air_quality_archive_table": archive_table,
+        "bus_service_tracking": f"SELECT bus_id, seq, timestamp FROM ({service.SERVICE_SCORES_PER_BUS_SQL}) WHERE reset",
+        "bus_service_tracking_shared_clock":
+            f"SELECT bus_id, seq, timestamp FROM ({service.SERVICE_SCORES_SHARED_SQL}) WHERE reset",
+        "passenger_statistics_stream": stats,
+        "fleet_average_emitter": bus.FLEET_AVERAGE_SQL,
+        "bus_arrival_estimates": arrivals,
+        "consumer_group_replay": replay,
+    }
+
+
+STREAM_RESULTS_SQL = _sql()
