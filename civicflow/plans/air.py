@@ -139,25 +139,30 @@ def air_quality_broker_processor(spark: SparkSession, data_dir: str) -> DataFram
 
 # Reference SQL (DuckDB) over the raw tables, used by the tests.
 
-VALID_AIR_SQL = """
+def valid_air_sql(source: str, key: str = "seq", value: str = "value") -> str:
+    """CTE ``valid_air`` of the valid payloads of ``source`` (columns ``key``, ``value``)."""
+    number = "IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    checks = "\n".join(f"    AND coalesce(json_type({value}, '$.{n}') {number}, false)"
+                       for n in ["timestamp", "pm2_5", "pm10", "o3"])
+    return f"""
 valid_air AS (
-  SELECT seq, value,
-         json_extract_string(value, '$.location') AS location,
-         CAST(json_extract(value, '$.timestamp') AS DOUBLE) AS timestamp,
-         CAST(json_extract(value, '$.pm2_5') AS DOUBLE) AS pm2_5,
-         CAST(json_extract(value, '$.pm10') AS DOUBLE) AS pm10,
-         CAST(json_extract(value, '$.o3') AS DOUBLE) AS o3,
-         CASE WHEN json_type(value, '$.ClosedDown') = 'BOOLEAN'
-              THEN CAST(json_extract(value, '$.ClosedDown') AS BOOLEAN) END AS closed_down
-  FROM (SELECT DISTINCT seq, value FROM air_messages)
-  WHERE json_valid(value) AND json_type(value) = 'OBJECT'
-    AND coalesce(json_type(value, '$.location') = 'VARCHAR', false)
-    AND coalesce(json_type(value, '$.timestamp') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), false)
-    AND coalesce(json_type(value, '$.pm2_5') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), false)
-    AND coalesce(json_type(value, '$.pm10') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), false)
-    AND coalesce(json_type(value, '$.o3') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), false)
+  SELECT {key}, {value} AS value,
+         json_extract_string({value}, '$.location') AS location,
+         CAST(json_extract({value}, '$.timestamp') AS DOUBLE) AS timestamp,
+         CAST(json_extract({value}, '$.pm2_5') AS DOUBLE) AS pm2_5,
+         CAST(json_extract({value}, '$.pm10') AS DOUBLE) AS pm10,
+         CAST(json_extract({value}, '$.o3') AS DOUBLE) AS o3,
+         CASE WHEN json_type({value}, '$.ClosedDown') = 'BOOLEAN'
+              THEN CAST(json_extract({value}, '$.ClosedDown') AS BOOLEAN) END AS closed_down
+  FROM ({source})
+  WHERE json_valid({value}) AND json_type({value}) = 'OBJECT'
+    AND coalesce(json_type({value}, '$.location') = 'VARCHAR', false)
+{checks}
 )"""
 
+
+VALID_AIR_SQL = valid_air_sql("SELECT DISTINCT seq, value FROM air_messages")
+
 AIR_ENRICHMENT_SQL = f"""WITH {VALID_AIR_SQL}
 SELECT seq, location, timestamp, true AS processed, (pm2_5 + pm10) + o3 AS airquality_index,
        CASE WHEN (pm2_5 + pm10) + o3 > 180 THEN true END AS restricted
@@ -173,14 +178,17 @@ SELECT seq, location, timestamp, true AS closed_down,
        'Air quality at ' || location || ' is too bad, the area is closed down. Find alternative routes.' AS message
 FROM valid_air WHERE closed_down"""
 
-def routed_air_sql(processed: str, alert: str, dest_col: str) -> str:
-    """Reference SQL of ``operators.air.route`` over the raw air table."""
-    return f"""WITH {VALID_AIR_SQL}
-SELECT seq, '{processed}' AS {dest_col}, location, timestamp, (pm2_5 + pm10) + o3 AS airquality_index,
+def routed_air_sql(processed: str, alert: str, dest_col: str, key: str = "seq", valid: str | None = None,
+                   alert_dest: str | None = None) -> str:
+    """Reference SQL of ``operators.air.route``; ``alert_dest`` may be an SQL
+    expression for the alert destination instead of the literal ``alert``."""
+    alert_dest = alert_dest or f"'{alert}'"
+    return f"""WITH {valid or VALID_AIR_SQL}
+SELECT {key}, '{processed}' AS {dest_col}, location, timestamp, (pm2_5 + pm10) + o3 AS airquality_index,
        CASE WHEN (pm2_5 + pm10) + o3 > 180 THEN true END AS restricted, CAST(NULL AS VARCHAR) AS message
 FROM valid_air
 UNION ALL
-SELECT seq, '{alert}', location, timestamp, (pm2_5 + pm10) + o3, true,
+SELECT {key}, {alert_dest}, location, timestamp, (pm2_5 + pm10) + o3, true,
        'Air quality at ' || location || ' is too bad, the area is restricted. Find alternative routes.'
 FROM valid_air WHERE (pm2_5 + pm10) + o3 > 180"""
 
@@ -207,3 +215,16 @@ SELECT v.seq, v.location, v.timestamp, v.pm2_5, v.pm10, v.o3,
        {", ".join(f"CASE WHEN json_type(v.value, '$.{n}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(v.value, '$.{n}') AS DOUBLE) END AS {n}" for n in ["no2", "so2", "co2", "temperature", "humidity", "pressure", "wind_speed"])},
        v.closed_down
 FROM valid_air v"""
+
+FRAMED_AIR_SQL = routed_air_sql(
+    A.TOPIC_PROCESSED, A.TOPIC_ALERTS, "topic", key="line_id",
+    valid=valid_air_sql("SELECT line_id, substr(line, strpos(line, ' ') + 1) AS payload FROM bus_frames "
+                        "WHERE starts_with(line, 'AirQualityData') AND strpos(line, ' ') > 0", "line_id", "payload"))
+
+KEYED_AIR_SQL = routed_air_sql(
+    A.KEY_PROCESSED, "", "out_key",
+    valid=valid_air_sql("SELECT DISTINCT seq, key, payload FROM key_samples WHERE key IS NOT NULL "
+                        "AND regexp_full_match(key, '[^/]+(/[^/]+)*') "
+                        "AND regexp_full_match('/' || key, '/environment/air_quality/publish(?:/[^/]+)*')",
+                        "seq", "payload"),
+    alert_dest="'environment/air_quality/restricted_areas/' || printf('%.6f', timestamp)")

@@ -189,3 +189,10 @@ FROM m"""
 
 SAMPLE_KEYS_SQL = """SELECT seq, 'bus/' || bus_id || '/location/' || printf('%.6f', timestamp) AS key
 FROM (SELECT DISTINCT ON (seq) * FROM station_positions ORDER BY seq)"""
+
+STORE_ARRIVALS_SQL = """SELECT seq, bus_id, location,
+       CASE WHEN location IS NULL OR speed IS NULL THEN NULL WHEN speed <= 0 THEN 'inf'::DOUBLE
+            ELSE sqrt((location.lat - 47.560e0) ** 2 + (location.lon - 7.590e0) ** 2) * 111.32e0 / speed * 60e0 END
+         AS arrival_time,
+       {'lat': 47.560e0, 'lon': 7.590e0} AS destination
+FROM (SELECT DISTINCT ON (seq) * FROM station_positions ORDER BY seq)"""
