@@ -100,3 +100,20 @@ def alert_json() -> F.Column:
     """JSON of a restricted-area alert as published to drivers."""
     return F.to_json(F.struct("location", "timestamp", F.lit(True).alias("restricted"),
                               A.restricted_message().alias("message")))
+
+
+POLLUTANTS = ["pm2_5", "pm10", "o3", "no2", "so2", "co2"]
+
+
+def daily_summary(readings: DataFrame) -> DataFrame:
+    """Per location and UTC day: readings, mean and maximum of each pollutant
+    (missing values skipped), the largest index and the restricted count."""
+    index = A.air_index()
+    day = F.to_date(F.timestamp_seconds(F.col("timestamp")))
+    aggs = [F.count(F.lit(1)).alias("readings")]
+    for p in POLLUTANTS:
+        aggs += [F.avg(p).alias(f"mean_{p}"), F.max(p).alias(f"max_{p}")]
+    aggs += [F.max("_i").alias("max_index"),
+             F.count(F.when(F.col("_i") > F.lit(A.RESTRICTED_INDEX), True)).alias("restricted_readings")]
+    return (readings.select("location", day.alias("day"), index.alias("_i"), *POLLUTANTS)
+            .groupBy("location", "day").agg(*aggs))

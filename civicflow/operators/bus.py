@@ -77,3 +77,16 @@ def recent_positions(df: DataFrame, capacity: int = MAP_CAPACITY,
     return (ranked.withColumn("_k", F.lit(0)).join(F.broadcast(kept), "_k")
             .filter(F.col("_from_end") <= F.col("_keep"))
             .drop("_k", "_keep", "_from_end"))
+
+
+def crowding_by_hour(valid: DataFrame) -> DataFrame:
+    """Per bus and UTC hour of event time: messages, crowded messages (load
+    above 80%), their share and the highest load (capacity 0 gives no load)."""
+    load = F.try_divide(F.col("people_in_bus"), F.col("bus_capacity"))
+    hour = F.date_trunc("hour", F.timestamp_seconds(F.col("timestamp")))
+    return (valid.select("bus_id", hour.alias("hour"), load.alias("_load"))
+            .groupBy("bus_id", "hour")
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.count(F.when(F.col("_load") > F.lit(HIGH_DENSITY_LOAD), True)).alias("crowded"),
+                 F.max("_load").alias("max_load"))
+            .withColumn("crowded_share", F.col("crowded") / F.col("messages")))

@@ -66,6 +66,12 @@ def restricted_area_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return air_ops.restricted_hours(readings)
 
 
+def pollutant_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily pollutant levels per location, beyond the restriction flag."""
+    readings, _ = air_readings(spark, data_dir)
+    return air_ops.daily_summary(readings)
+
+
 def publish_air_json(spark: SparkSession, data_dir: str, framed: bool = False,
                      out_dir: str | None = None) -> DataFrame:
     """Enriched readings as JSON text (optionally topic-framed), written to a folder."""
@@ -228,3 +234,12 @@ KEYED_AIR_SQL = routed_air_sql(
                         "AND regexp_full_match('/' || key, '/environment/air_quality/publish(?:/[^/]+)*')",
                         "seq", "payload"),
     alert_dest="'environment/air_quality/restricted_areas/' || printf('%.6f', timestamp)")
+
+_POLLUTANT_SQL = ", ".join(
+    f"avg({p}) AS mean_{p}, max({p}) AS max_{p}" for p in ["pm2_5", "pm10", "o3", "no2", "so2", "co2"])
+
+POLLUTANT_DAILY_SQL = f"""WITH i AS ({AIR_INGEST_SQL})
+SELECT location, CAST(make_timestamp(CAST(trunc(timestamp * 1e6) AS BIGINT)) AS DATE) AS day, count(*) AS readings,
+       {_POLLUTANT_SQL}, max((pm2_5 + pm10) + o3) AS max_index,
+       count(*) FILTER (WHERE (pm2_5 + pm10) + o3 > 180) AS restricted_readings
+FROM i GROUP BY ALL"""

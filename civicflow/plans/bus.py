@@ -79,6 +79,11 @@ def windowed_average_passengers(spark: SparkSession, data_dir: str) -> DataFrame
     return pax.windowed_average(valid_bus_messages(spark, data_dir))
 
 
+def crowding_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How crowded each bus was, hour by hour, to plan extra vehicles."""
+    return bus_ops.crowding_by_hour(valid_bus_messages(spark, data_dir))
+
+
 def station_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_messages(read_table(spark, data_dir, "station_positions"))
 
@@ -196,3 +201,10 @@ STORE_ARRIVALS_SQL = """SELECT seq, bus_id, location,
          AS arrival_time,
        {'lat': 47.560e0, 'lon': 7.590e0} AS destination
 FROM (SELECT DISTINCT ON (seq) * FROM station_positions ORDER BY seq)"""
+
+CROWDING_BY_HOUR_SQL = f"""WITH {DISTINCT_VALID_BUS_SQL},
+l AS (SELECT bus_id, date_trunc('hour', make_timestamp(CAST(trunc(timestamp * 1e6) AS BIGINT))) AS hour,
+             people_in_bus / nullif(bus_capacity, 0) AS load FROM valid_bus)
+SELECT bus_id, hour, count(*) AS messages, count(*) FILTER (WHERE load > 0.8e0) AS crowded, max(load) AS max_load,
+       count(*) FILTER (WHERE load > 0.8e0) / count(*) AS crowded_share
+FROM l GROUP BY bus_id, hour"""
