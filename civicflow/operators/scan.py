@@ -98,3 +98,16 @@ def running(df: DataFrame, keys: list[str], order: list[str], value: Column, how
     else:
         combined = F.greatest(F.col("_local"), F.col("_carry"))
     return joined.withColumn(out, combined).drop("_v", "_local", "_carry")
+
+
+def positions(df: DataFrame, order: list[str], order_value: Column,
+              chunk_rows: int = DEFAULT_CHUNK_ROWS, out: str = "_pos") -> DataFrame:
+    """1-based position of every row in ``order`` over all rows.
+
+    A running count over chunks of the order, so no single task sorts every
+    row; ``order`` must not tie.
+    """
+    df, keys = with_key(df, [])
+    chunked = assign_chunks(df, keys, order_value, chunk_rows)
+    ranked = running(chunked, keys, order, F.lit(1).cast("long"), "sum", True, out)
+    return ranked.drop(CHUNK, GLOBAL_KEY)

@@ -44,15 +44,35 @@ def read_batches(spark: SparkSession, root: str, schema=None, before: int | None
     return df
 
 
-def latest_batch(spark: SparkSession, root: str, before: int) -> DataFrame | None:
+def batch_ids(spark: SparkSession, root: str) -> list[int]:
+    """Ids of the micro-batch folders under ``root`` that hold a finished write.
+
+    A directory listing (file-system metadata only, no Spark job); a folder
+    counts once its writer's ``_SUCCESS`` marker exists.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    prefix = f"{BATCH_COL}="
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                ids.append(int(name[len(prefix):]))
+    return sorted(ids)
+
+
+def latest_batch(spark: SparkSession, root: str, before: int, fmt: str = "parquet",
+                 schema=None) -> DataFrame | None:
     """The newest complete micro-batch output under ``root`` with id < ``before``."""
-    df = read_batches(spark, root, before=before)
-    if df is None:
-        return None
-    last = df.agg(F.max(BATCH_COL)).first()[0]
-    if last is None:
+    ids = [i for i in batch_ids(spark, root) if i < before]
+    if not ids:
         return None
-    return spark.read.parquet(f"{root}/{BATCH_COL}={last}")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.format(fmt).load(f"{root}/{BATCH_COL}={ids[-1]}")
 
 
 def run_to_end(query) -> None:

@@ -17,11 +17,13 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from civicflow.operators import bus as bus_ops
 from civicflow.session import ship_package
-from civicflow.streaming.common import BATCH_COL, dedup_stream, latest_batch, read_batches, write_batch
+from civicflow.streaming.common import dedup_stream, latest_batch, write_batch
 
 STATS_SCHEMA = T.StructType([
     T.StructField("bus_id", T.StringType()), T.StructField("total_passengers", T.LongType()),
     T.StructField("min_running_total", T.LongType()), T.StructField("max_running_total", T.LongType())])
+# Larger than any micro-batch id: "the newest batch".
+LAST = 1 << 62
 STATE_SCHEMA = T.StructType([
     T.StructField("total", T.LongType()), T.StructField("min_nz", T.LongType()),
     T.StructField("max_total", T.LongType())])
@@ -81,16 +83,10 @@ def start_statistics(stream: DataFrame, out_root: str, checkpoint: str, trigger:
 
 
 def current_statistics(spark: SparkSession, out_root: str) -> DataFrame | None:
-    df = read_batches(spark, f"{out_root}/buses")
-    if df is None:
-        return None
-    last = df.agg(F.max(BATCH_COL)).first()[0]
-    return spark.read.parquet(f"{out_root}/buses/{BATCH_COL}={last}")
+    """The per-bus table written by the newest micro-batch."""
+    return latest_batch(spark, f"{out_root}/buses", LAST)
 
 
 def last_fleet_average(spark: SparkSession, out_root: str) -> DataFrame | None:
-    df = read_batches(spark, f"{out_root}/fleet_average")
-    if df is None:
-        return None
-    last = df.agg(F.max(BATCH_COL)).first()[0]
-    return spark.read.parquet(f"{out_root}/fleet_average/{BATCH_COL}={last}")
+    """The newest fleet-average emission."""
+    return latest_batch(spark, f"{out_root}/fleet_average", LAST)

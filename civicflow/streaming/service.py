@@ -1,130 +1,49 @@
 """Service tracking on a stream of bus readings.
 
-The per-bus clock keeps ``(largest timestamp, carried seconds)`` per bus in
-group state (``applyInPandasWithState``), so buses are scored in parallel and
-state survives restarts through the checkpoint. The shared fleet clock is one
-serial recurrence by definition; its state (fleet timestamp and every bus's
-carried seconds) lives under one clock-group key. Within a micro-batch each
-group's rows are scored in arrival order; the batch job in
-``operators.service`` gives the same scores for input that arrives in order.
+Each micro-batch is scored by the batch scan of ``operators.service``
+(chunk-parallel, so a bus with most of the messages, or the single shared
+fleet clock, never runs in one task), starting from the state the previous
+micro-batch saved: per bus, its largest timestamp and the seconds it carries.
+The fleet clock of the shared variant is the largest of those timestamps.
 
 Each micro-batch then writes, under its batch id: every message's score (the
-score log), the service events as keyed BusData messages, the open score
-stretch of every bus, and, when the valid-message count passes a multiple of
-``snapshot_every``, a new history snapshot as of that message.
+score log), the new state, the service events as keyed BusData messages, the
+open score stretch of every bus, the running count of valid messages and,
+when that count passes a multiple of ``snapshot_every``, a new history
+snapshot as of that message. Outputs are replaced, not appended, when a
+micro-batch is retried, and every read of earlier state names batch ids below
+the current one, so a retried or restarted micro-batch gives the same result.
 """
 
 from __future__ import annotations
 
-import json
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from civicflow.functions import service as S
 from civicflow.operators import bus as bus_ops
+from civicflow.operators import scan
+from civicflow.operators import service as svc
 from civicflow.sources import bus_protobuf
-from civicflow.session import ship_package
-from civicflow.streaming.common import dedup_stream, latest_batch, path_exists, read_batches, write_batch
-
-SCORED_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("bus_id", T.StringType()),
-    T.StructField("received_at", T.TimestampType()), T.StructField("timestamp", T.DoubleType()),
-    T.StructField("tech", T.DoubleType()), T.StructField("_tech_state", T.ByteType()),
-    T.StructField("gap_us", T.LongType()), T.StructField("sec_us", T.LongType()),
-    T.StructField("reset", T.BooleanType()),
-])
-PER_BUS_STATE = T.StructType([T.StructField("max_ts_us", T.LongType()), T.StructField("carry_us", T.LongType())])
-SHARED_STATE = T.StructType([T.StructField("max_ts_us", T.LongType()), T.StructField("carries", T.StringType())])
-
-
-def _prepare(stream: DataFrame) -> DataFrame:
-    valid = bus_ops.valid_readings(dedup_stream(stream))
-    tech = S.technical()
-    return valid.select(
-        "seq", "bus_id", "received_at", "timestamp", S.micros(F.col("timestamp")).alias("ts_us"),
-        tech.alias("tech"),
-        F.when(tech.isNull(), F.lit(1)).when(F.isnan(tech), F.lit(2)).otherwise(F.lit(0)).cast("byte").alias("_tech_state"))
-
-
-def _score_rows(pdf: pd.DataFrame, max_ts, carries: dict, per_bus_clock: bool,
-                threshold: float, horizon: float):
-    """Score rows (sorted) from the given clock and carried seconds; returns new clock."""
-    n = len(pdf)
-    ts = pdf["ts_us"].tolist()
-    buses = pdf["bus_id"].tolist()
-    tech = pdf["tech"].to_numpy(dtype=np.float64, na_value=np.nan).tolist()
-    gaps = np.zeros(n, dtype=np.int64)
-    secs = np.zeros(n, dtype=np.int64)
-    resets = np.zeros(n, dtype=bool)
-    for i in range(n):
-        gap = 0 if max_ts is None else max(0, ts[i] - max_ts)
-        max_ts = ts[i] if max_ts is None else max(max_ts, ts[i])
-        total = carries.get(buses[i], 0) + gap
-        p = 0.5 * tech[i] + 0.5 * ((total / 1e6) / horizon)
-        gaps[i], secs[i] = gap, total
-        if p >= threshold:
-            resets[i] = True
-            carries[buses[i]] = 0
-        else:
-            carries[buses[i]] = total
-    out = pdf.assign(gap_us=gaps, sec_us=secs, reset=resets)
-    return out[[f.name for f in SCORED_SCHEMA.fields]], max_ts
-
-
-def score_stream(stream: DataFrame, clock: str = "per_bus", threshold: float | None = None,
-                 horizon_seconds: float = S.HORIZON_SECONDS) -> DataFrame:
-    """Scored valid messages of a bus-reading stream (append mode)."""
-    ship_package(stream.sparkSession)
-    if threshold is None:
-        threshold = S.PER_BUS_THRESHOLD if clock == "per_bus" else S.SHARED_THRESHOLD
-    prepared = _prepare(stream)
-    order = ["received_at", "seq"]
-
-    if clock == "per_bus":
-        def step(key, batches, state):
-            pdf = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
-            max_ts, carry = state.get if state.exists else (None, 0)
-            carries = {key[0]: carry}
-            out, max_ts = _score_rows(pdf, max_ts, carries, True, threshold, horizon_seconds)
-            state.update((int(max_ts), int(carries[key[0]])))
-            yield out
-
-        grouped = prepared.groupBy("bus_id")
-        state_schema = PER_BUS_STATE
-    else:
-        def step(key, batches, state):
-            pdf = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
-            max_ts, carries = (state.get[0], json.loads(state.get[1])) if state.exists else (None, {})
-            out, max_ts = _score_rows(pdf.drop(columns=["clock_group"]), max_ts, carries, False,
-                                      threshold, horizon_seconds)
-            state.update((int(max_ts), json.dumps(carries)))
-            yield out
-
-        grouped = prepared.withColumn("clock_group", F.lit("fleet")).groupBy("clock_group")
-        state_schema = SHARED_STATE
-
-    scored = grouped.applyInPandasWithState(step, SCORED_SCHEMA, state_schema, "append",
-                                            GroupStateTimeout.NoTimeout)
-    tech = (F.when(F.col("_tech_state") == 1, F.lit(None).cast("double"))
-            .when(F.col("_tech_state") == 2, F.lit(float("nan"))).otherwise(F.col("tech")))
-    seconds = F.col("sec_us") / F.lit(1e6)
-    return (scored.withColumn("tech", tech)
-            .withColumn("seconds_since_service", seconds)
-            .withColumn("service_probability", S.probability(F.col("tech"), seconds, horizon_seconds))
-            .drop("_tech_state", "sec_us"))
-
-
-def _open_stretch(rows: DataFrame) -> DataFrame:
-    """Per bus, its last reset row (if any) and every row after it."""
-    key = F.struct("received_at", "seq")
-    w = Window.partitionBy("bus_id")
-    last = F.max(F.when(F.col("reset"), key)).over(w)
-    return rows.withColumn("_last", last).filter(F.col("_last").isNull() | (key >= F.col("_last"))).drop("_last")
+from civicflow.streaming.common import dedup_stream, latest_batch, read_batches, write_batch
+
+INPUT_COLUMNS = ["seq", "bus_id", "received_at", "timestamp", "engine_temperature", "driving_speed"]
+SCORE_LOG_COLUMNS = ["seq", "bus_id", "received_at", "timestamp", "gap_us", "seconds_since_service",
+                     "service_probability", "reset", "ts_us", "sec_us"]
+STRETCH_COLUMNS = ["bus_id", "received_at", "seq", "timestamp", "service_probability", "reset"]
+
+
+def open_stretch(rows: DataFrame) -> DataFrame:
+    """Per bus, its last reset row (if any) and every row after it.
+
+    The last reset per bus is one partial aggregation, joined back (a small
+    per-bus table), so a hot bus is not gathered into one window partition.
+    """
+    key = F.struct(*svc.ORDER)
+    last = rows.filter("reset").groupBy("bus_id").agg(F.max(key).alias("_last"))
+    return (scan.join_summary(rows, last, ["bus_id"])
+            .filter(F.col("_last").isNull() | (key >= F.col("_last")))
+            .select(*STRETCH_COLUMNS))
 
 
 def _snapshot(rows: DataFrame) -> DataFrame:
@@ -132,38 +51,44 @@ def _snapshot(rows: DataFrame) -> DataFrame:
     return histories(rows)
 
 
-STRETCH_COLUMNS = ["bus_id", "received_at", "seq", "timestamp", "service_probability", "reset"]
-
-
 def start_tracking(stream: DataFrame, out_root: str, checkpoint: str, clock: str = "per_bus",
-                   threshold: float | None = None, snapshot_every: int = 100, trigger: dict | None = None):
-    """Run service tracking; outputs under ``out_root`` (scores, events, stretch,
-    count, snapshot), one folder per micro-batch id."""
+                   threshold: float | None = None, snapshot_every: int = 100, trigger: dict | None = None,
+                   horizon_seconds: float = S.HORIZON_SECONDS, chunk_rows: int = scan.DEFAULT_CHUNK_ROWS):
+    """Run service tracking; outputs under ``out_root`` (scores, state, events,
+    stretch, count, snapshot), one folder per micro-batch id."""
     spark = stream.sparkSession
-    scored = score_stream(stream, clock, threshold)
+    if threshold is None:
+        threshold = S.PER_BUS_THRESHOLD if clock == "per_bus" else S.SHARED_THRESHOLD
+    valid = bus_ops.valid_readings(dedup_stream(stream)).select(*INPUT_COLUMNS)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(batch.drop("tech", "gap_us"), f"{out_root}/scores", batch_id)
-        events = batch.filter("reset").select("bus_id", "seq", "timestamp")
+        previous = latest_batch(spark, f"{out_root}/state", batch_id)
+        scored = svc.score(spark, batch, clock, threshold, horizon_seconds, chunk_rows=chunk_rows,
+                           state=previous, keep_micros=True)
+        write_batch(scored.select(*SCORE_LOG_COLUMNS), f"{out_root}/scores", batch_id)
+        scored = spark.read.parquet(f"{out_root}/scores/batch_id={batch_id}")
+        write_batch(svc.carried_state(scored, previous), f"{out_root}/state", batch_id)
+        events = scored.filter("reset").select("bus_id", "seq", "timestamp")
         write_batch(bus_protobuf.encode_events(events), f"{out_root}/events", batch_id)
+
         prev_count = latest_batch(spark, f"{out_root}/count", batch_id)
         before = prev_count.first()["n"] if prev_count is not None else 0
-        n = batch.count()
+        n = scored.count()
         write_batch(spark.createDataFrame([(before + n,)], "n long"), f"{out_root}/count", batch_id)
-        prev = latest_batch(spark, f"{out_root}/stretch", batch_id)
-        new_rows = batch.select(*STRETCH_COLUMNS)
+        prev_stretch = latest_batch(spark, f"{out_root}/stretch", batch_id)
+        new_rows = scored.select(*STRETCH_COLUMNS)
         cut = (before + n) // snapshot_every * snapshot_every
         if cut > before:
-            pos = F.row_number().over(Window.orderBy("received_at", "seq")) + F.lit(before)
-            upto = new_rows.withColumn("_pos", pos).filter(F.col("_pos") <= cut).drop("_pos")
-            base = upto if prev is None else prev.select(*STRETCH_COLUMNS).unionByName(upto)
+            upto = new_rows
+            if cut < before + n:
+                ranked = scan.positions(new_rows, svc.ORDER, F.unix_micros("received_at"), chunk_rows)
+                upto = ranked.filter(F.col("_pos") <= F.lit(cut - before)).drop("_pos")
+            base = upto if prev_stretch is None else prev_stretch.select(*STRETCH_COLUMNS).unionByName(upto)
             write_batch(_snapshot(base), f"{out_root}/snapshot", batch_id, fmt="json")
-        base = new_rows if prev is None else prev.select(*STRETCH_COLUMNS).unionByName(new_rows)
-        write_batch(_open_stretch(base), f"{out_root}/stretch", batch_id)
-        batch.unpersist()
+        base = new_rows if prev_stretch is None else prev_stretch.select(*STRETCH_COLUMNS).unionByName(new_rows)
+        write_batch(open_stretch(base), f"{out_root}/stretch", batch_id)
 
-    return (scored.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return (valid.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
@@ -177,8 +102,4 @@ def tracking_events(spark: SparkSession, out_root: str) -> DataFrame:
 def latest_snapshot(spark: SparkSession, out_root: str) -> DataFrame | None:
     """The newest history snapshot, or None if none was written yet."""
     schema = "bus_id string, history array<struct<timestamp:double,probability:double>>"
-    root = f"{out_root}/snapshot"
-    if not path_exists(spark, root):
-        return None
-    last = spark.read.schema(schema + ", batch_id long").json(root).agg(F.max("batch_id")).first()[0]
-    return spark.read.schema(schema).json(f"{root}/batch_id={last}")
+    return latest_batch(spark, f"{out_root}/snapshot", 1 << 62, fmt="json", schema=schema)
