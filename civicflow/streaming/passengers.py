@@ -1,22 +1,24 @@
 """Passenger statistics on a stream of bus readings.
 
-Per bus, group state holds the all-time total and the smallest non-zero and
-largest running total; each micro-batch updates the buses it saw, in arrival
-order. Every micro-batch that brought valid data also writes the crowding
-alerts of its messages and one fleet-average emission (sum of all totals over
-the number of buses so far), computed from the updated per-bus table.
+Per bus the stream keeps the all-time total and the smallest non-zero and
+largest running total. Each micro-batch computes its running totals with the
+chunk-parallel scan (``operators.passengers.running_totals``), so a bus with
+most of the messages is spread over many tasks, offsets them by the bus's
+total saved after the previous micro-batch, and merges one aggregation per
+bus into the saved table. Every micro-batch that brought valid data also
+writes one fleet-average emission (sum of all totals over the number of buses
+so far); crowding alerts of every message go to their own sink.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from civicflow.operators import bus as bus_ops
-from civicflow.session import ship_package
+from civicflow.operators import passengers as pax
+from civicflow.operators import scan
 from civicflow.streaming.common import dedup_stream, latest_batch, write_batch
 
 STATS_SCHEMA = T.StructType([
@@ -24,60 +26,61 @@ STATS_SCHEMA = T.StructType([
     T.StructField("min_running_total", T.LongType()), T.StructField("max_running_total", T.LongType())])
 # Larger than any micro-batch id: "the newest batch".
 LAST = 1 << 62
-STATE_SCHEMA = T.StructType([
-    T.StructField("total", T.LongType()), T.StructField("min_nz", T.LongType()),
-    T.StructField("max_total", T.LongType())])
-
-
-def bus_statistics(valid: DataFrame) -> DataFrame:
-    """Updated per-bus statistics for each micro-batch (append of updated buses)."""
-    ship_package(valid.sparkSession)
-
-    def step(key, batches, state):
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "seq"], kind="stable")
-        total, min_nz, max_total = state.get if state.exists else (0, None, None)
-        for count in pdf["people_in_bus"].tolist():
-            if count is not None and count == count:
-                total += int(count)
-            max_total = total if max_total is None else max(max_total, total)
-            if total != 0:
-                min_nz = total if min_nz is None else min(min_nz, total)
-        state.update((total, min_nz, max_total))
-        yield pd.DataFrame({"bus_id": [key[0]], "total_passengers": [total],
-                            "min_running_total": [0 if min_nz is None else min_nz],
-                            "max_running_total": [max_total]})
-
-    return (valid.select("seq", "bus_id", "received_at", "people_in_bus").groupBy("bus_id")
-            .applyInPandasWithState(step, STATS_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
-
-
-def start_statistics(stream: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None):
+
+
+def update_statistics(batch: DataFrame, previous: DataFrame | None,
+                      chunk_rows: int = scan.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Per-bus statistics after ``batch`` (valid messages), continuing from
+    ``previous`` (the table after the earlier messages, ``STATS_SCHEMA``).
+
+    A ``min_running_total`` of 0 means the running total never left 0, since
+    0 is never a non-zero minimum.
+    """
+    run = pax.running_totals(batch, chunk_rows)
+    if previous is not None:
+        base = previous.select("bus_id", F.col("total_passengers").alias("_base"))
+        run = (scan.join_summary(run, base, ["bus_id"])
+               .withColumn("running_total", F.col("running_total") + F.coalesce("_base", F.lit(0).cast("long"))))
+    now = run.groupBy("bus_id").agg(
+        F.max_by("running_total", F.struct(*pax.ORDER)).alias("_total"),
+        F.min(F.when(F.col("running_total") != 0, F.col("running_total"))).alias("_min"),
+        F.max("running_total").alias("_max"))
+    if previous is None:
+        merged = now.select("bus_id", F.col("_total").alias("total_passengers"), F.col("_min").alias("min_nz"),
+                            F.col("_max").alias("max_running_total"))
+    else:
+        prev_min = F.when(F.col("min_running_total") != 0, F.col("min_running_total"))
+        merged = (previous.join(now, "bus_id", "full")
+                  .select("bus_id", F.coalesce("_total", "total_passengers").alias("total_passengers"),
+                          F.least(prev_min, F.col("_min")).alias("min_nz"),
+                          F.greatest("max_running_total", "_max").alias("max_running_total")))
+    return merged.select("bus_id", "total_passengers",
+                         F.coalesce("min_nz", F.lit(0).cast("long")).alias("min_running_total"),
+                         "max_running_total")
+
+
+def start_statistics(stream: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None,
+                     chunk_rows: int = scan.DEFAULT_CHUNK_ROWS):
     """Per-bus statistics, crowding alerts and fleet averages under ``out_root``."""
     spark = stream.sparkSession
     valid = bus_ops.valid_readings(dedup_stream(stream))
     tagged = valid.select("seq", "bus_id", "received_at", "timestamp", "people_in_bus", "bus_capacity")
-    stats = bus_statistics(tagged)
 
     def stats_sink(batch: DataFrame, batch_id: int) -> None:
+        rows = f"{out_root}/input"
+        write_batch(batch.select("seq", "bus_id", "received_at", "people_in_bus"), rows, batch_id)
+        batch = spark.read.parquet(f"{rows}/batch_id={batch_id}")
         prev = latest_batch(spark, f"{out_root}/buses", batch_id)
-        updated = batch.withColumn("_new", F.lit(True))
-        merged = updated if prev is None else (
-            prev.select(*STATS_SCHEMA.fieldNames()).withColumn("_new", F.lit(False)).unionByName(updated))
-        current = (merged.groupBy("bus_id").agg(F.max_by(F.struct(*STATS_SCHEMA.fieldNames()[1:]), "_new").alias("s"))
-                   .select("bus_id", "s.*"))
-        current = current.persist()
-        write_batch(current, f"{out_root}/buses", batch_id)
+        write_batch(update_statistics(batch, prev, chunk_rows), f"{out_root}/buses", batch_id)
         if not batch.isEmpty():
-            avg = current.agg((F.sum("total_passengers").cast("double") / F.count(F.lit(1))).alias("average_passengers"),
-                              F.count(F.lit(1)).alias("buses"))
-            write_batch(avg, f"{out_root}/fleet_average", batch_id)
-        current.unpersist()
+            current = spark.read.parquet(f"{out_root}/buses/batch_id={batch_id}")
+            write_batch(pax.fleet_average(current), f"{out_root}/fleet_average", batch_id)
 
     alerts_query = (bus_ops.high_density_alerts(tagged).writeStream.format("parquet")
                     .option("path", f"{out_root}/high_density_alerts")
                     .option("checkpointLocation", checkpoint + "/alerts")
                     .trigger(**(trigger or {"availableNow": True})).start())
-    stats_query = (stats.writeStream.foreachBatch(stats_sink).option("checkpointLocation", checkpoint + "/stats")
+    stats_query = (tagged.writeStream.foreachBatch(stats_sink).option("checkpointLocation", checkpoint + "/stats")
                    .trigger(**(trigger or {"availableNow": True})).start())
     return stats_query, alerts_query
 
