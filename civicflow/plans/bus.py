@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from civicflow import sinks
 from civicflow.functions import geo
 from civicflow.functions import keys as K
+from civicflow.operators import arrivals
 from civicflow.operators import bus as bus_ops
 from civicflow.operators import passengers as pax
 from civicflow.operators import scan
@@ -92,13 +93,14 @@ def distance_to_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_messages(spark, data_dir).select("seq", "bus_id", geo.distance_km().alias("distance_km"))
 
 
-def arrival_estimates(positions: DataFrame) -> DataFrame:
-    """Distance, minutes and notice for each position (stateless; batch or stream)."""
+def arrival_estimates(positions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Distance, minutes and notice for each position (stateless; batch or
+    stream), plus the input columns named in ``keep``."""
     dist = geo.distance_km()
     minutes = geo.arrival_minutes(dist)
     return positions.select("seq", "bus_id", "location", geo.destination().alias("destination"),
                             dist.alias("distance_km"), minutes.alias("arrival_minutes"),
-                            geo.arrival_notice(minutes).alias("notice"))
+                            geo.arrival_notice(minutes).alias("notice"), *keep)
 
 
 def arrival_notices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +126,14 @@ def bus_arrival_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_estimates(station_messages(spark, data_dir))
 
 
+def arrival_estimate_quality(spark: SparkSession, data_dir: str, radius_km: float = 0.0,
+                             horizon_minutes: float = arrivals.HORIZON_MINUTES) -> DataFrame:
+    """Per bus, estimated minutes against the next actual arrival at the
+    station, to check the flat-distance estimate (see ``operators.arrivals``)."""
+    estimates = arrival_estimates(station_messages(spark, data_dir), keep=("timestamp",))
+    return arrivals.estimate_quality(estimates, radius_km, horizon_minutes)
+
+
 def sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_messages(spark, data_dir).select("seq", K.position_key().alias("key"))
 
@@ -208,3 +218,17 @@ l AS (SELECT bus_id, date_trunc('hour', make_timestamp(CAST(trunc(timestamp * 1e
 SELECT bus_id, hour, count(*) AS messages, count(*) FILTER (WHERE load > 0.8e0) AS crowded, max(load) AS max_load,
        count(*) FILTER (WHERE load > 0.8e0) / count(*) AS crowded_share
 FROM l GROUP BY bus_id, hour"""
+
+ARRIVAL_QUALITY_SQL = """WITH d AS (SELECT DISTINCT ON (seq) *, sqrt((location.lat - 47.560e0) ** 2 + (location.lon - 7.590e0) ** 2) * 111.32e0 AS km
+FROM station_positions ORDER BY seq),
+m AS (SELECT seq, bus_id, timestamp, coalesce(km <= 0e0, false) AS at_station,
+             CASE WHEN km IS NULL OR speed IS NULL THEN NULL WHEN speed <= 0 THEN 'inf'::DOUBLE ELSE km / speed * 60e0 END AS minutes
+      FROM d WHERE bus_id IS NOT NULL),
+a AS (SELECT *, min(CASE WHEN at_station THEN CAST(round(timestamp * 1e6) AS BIGINT) END)
+             OVER (PARTITION BY bus_id ORDER BY timestamp, seq ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) / 1e6 AS next_arrival
+      FROM m),
+e AS (SELECT bus_id, CASE WHEN (next_arrival - timestamp) / 60e0 <= 120e0 THEN minutes - (next_arrival - timestamp) / 60e0 END AS err FROM a
+      WHERE NOT at_station AND minutes IS NOT NULL AND NOT isnan(minutes) AND NOT isinf(minutes))
+SELECT bus_id, count(*) AS estimates, count(err) AS matched, avg(err) AS mean_error_minutes,
+       avg(abs(err)) AS mean_abs_error_minutes, max(abs(err)) AS max_abs_error_minutes
+FROM e GROUP BY bus_id"""
