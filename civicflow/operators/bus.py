@@ -68,15 +68,13 @@ def recent_positions(df: DataFrame, capacity: int = MAP_CAPACITY,
     """What the self-clearing map shows after all messages: the last
     (n - 1) % capacity + 1 messages in arrival order.
 
-    A distributed top-``capacity`` (no global sort) plus a one-row count.
+    A distributed top-``capacity`` (no global sort; the window then ranks at
+    most ``capacity`` rows) plus the count as a scalar subquery.
     """
     last = df.orderBy(*[F.col(c).desc() for c in order]).limit(capacity)
     ranked = last.withColumn("_from_end", F.row_number().over(Window.orderBy(*[F.col(c).desc() for c in order])))
-    kept = (df.agg(F.count(F.lit(1)).alias("_n"))
-            .select(((F.col("_n") - 1) % capacity + 1).alias("_keep"), F.lit(0).alias("_k")))
-    return (ranked.withColumn("_k", F.lit(0)).join(F.broadcast(kept), "_k")
-            .filter(F.col("_from_end") <= F.col("_keep"))
-            .drop("_k", "_keep", "_from_end"))
+    keep = df.agg((F.count(F.lit(1)) - 1) % capacity + 1).scalar()
+    return ranked.filter(F.col("_from_end") <= keep).drop("_from_end")
 
 
 def crowding_by_hour(valid: DataFrame) -> DataFrame:
