@@ -81,22 +81,32 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run Python in tasks refer to functions of this package, so
     the workers must be able to import it even when it is not installed on the
-    executors. The package is zipped once per application and added with
-    ``addPyFile``, which Spark distributes to every executor.
+    executors. The package is zipped in memory once per application, written
+    under the shared checkpoint folder and added with ``addPyFile``, which
+    Spark distributes to every executor.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if spark.conf.get(_SHIPPED_CONF, None) == app:
         return
+    import io
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="civicflow-pkg-"), "civicflow.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.join("civicflow", os.path.relpath(full, package_dir)))
+    archive = f"{new_work_dir(spark, 'package')}/civicflow.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(archive)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
     sc.addPyFile(archive)
     spark.conf.set(_SHIPPED_CONF, app)
