@@ -75,6 +75,9 @@ def test_shared_clock_snapshot_reflects_first_multiple_of_hundred(spark, sf, tmp
     scored = svc.score(spark, bus_plans.valid_bus_messages(spark, sf), "shared")
     batch = {r["bus_id"]: r["history"] for r in histories(first_messages(scored, 100)).collect()}
     assert snap == batch
+    # The fleet clock and every bus's seconds carry over between micro-batches.
+    events = {r["seq"] for r in svc_stream.tracking_events(spark, out).collect()}
+    assert events == {r["seq"] for r in scored.filter("reset").select("seq").collect()}
 
 
 def test_air_streams_are_exactly_once_across_restart(spark, sf, tmp_path):
