@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 # Default number of rows per chunk of one key.
 DEFAULT_CHUNK_ROWS = 2_000_000
-# Largest number of rows of a per-key or per-chunk summary that is broadcast;
-# a larger summary is joined with a shuffle.
-BROADCAST_ROWS = 200_000
+# Largest per-key chunk table folded into the plan as literal maps (which
+# travel with every task); a larger one is joined instead, and adaptive
+# execution broadcasts it only when its measured size is small.
+LITERAL_KEYS = 20_000
 
 CHUNK = "_chunk"
 GLOBAL_KEY = "_all"
@@ -32,17 +33,21 @@ def with_key(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
 
 
 def join_summary(df: DataFrame, summary: DataFrame, on: list[str]) -> DataFrame:
-    """Left-join a per-key or per-chunk summary.
+    """Left-join a per-key or per-chunk summary; a null key matches the null
+    group's summary, as in ``groupBy``.
 
     No broadcast hint: adaptive execution measures the summary at run time
     and broadcasts it only when it is under the broadcast threshold, else it
-    stays a shuffle join.
+    stays a shuffle join. Null-safe equality is still planned as a hash join.
     """
-    return df.join(summary, on, "left")
+    renamed = summary.select(*[F.col(c).alias(f"_sk_{c}") for c in on],
+                             *[c for c in summary.columns if c not in on])
+    cond = [F.col(c).eqNullSafe(F.col(f"_sk_{c}")) for c in on]
+    return df.join(renamed, cond, "left").drop(*[f"_sk_{c}" for c in on])
 
 
 def assign_chunks(df: DataFrame, keys: list[str], order_value: Column,
-                  chunk_rows: int = DEFAULT_CHUNK_ROWS, max_keys: int = BROADCAST_ROWS) -> DataFrame:
+                  chunk_rows: int = DEFAULT_CHUNK_ROWS, max_keys: int = LITERAL_KEYS) -> DataFrame:
     """Add ``_chunk``: consecutive ranges of ``order_value`` per key.
 
     Each key's span of the order value is cut into ceil(rows / chunk_rows)
@@ -66,10 +71,19 @@ def assign_chunks(df: DataFrame, keys: list[str], order_value: Column,
         key = keys[0]
         if not rows:
             return df.withColumn(CHUNK, F.lit(0).cast("long")).drop("_ord")
-        starts = F.map_from_arrays(F.lit([r[key] for r in rows]), F.lit([int(r["_lo"]) for r in rows]))
-        widths = F.map_from_arrays(F.lit([r[key] for r in rows]), F.lit([int(r["_width"]) for r in rows]))
-        chunk = F.floor((F.col("_ord") - F.element_at(starts, F.col(key))) /
-                        F.element_at(widths, F.col(key))).cast("long")
+        # A map cannot hold a null key: the null group gets its own literals.
+        named = [r for r in rows if r[key] is not None]
+        unnamed = [r for r in rows if r[key] is None]
+        start = width = F.lit(None).cast("long")
+        if named:
+            start = F.element_at(F.map_from_arrays(F.lit([r[key] for r in named]),
+                                                   F.lit([int(r["_lo"]) for r in named])), F.col(key))
+            width = F.element_at(F.map_from_arrays(F.lit([r[key] for r in named]),
+                                                   F.lit([int(r["_width"]) for r in named])), F.col(key))
+        if unnamed:
+            start = F.when(F.col(key).isNull(), F.lit(int(unnamed[0]["_lo"]))).otherwise(start)
+            width = F.when(F.col(key).isNull(), F.lit(int(unnamed[0]["_width"]))).otherwise(width)
+        chunk = F.floor((F.col("_ord") - start) / width).cast("long")
         return df.withColumn(CHUNK, chunk).drop("_ord")
     out = join_summary(df, stats, keys)
     return (out.withColumn(CHUNK, F.floor((F.col("_ord") - F.col("_lo")) / F.col("_width")).cast("long"))
