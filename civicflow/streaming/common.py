@@ -48,11 +48,15 @@ def batch_ids(spark: SparkSession, root: str) -> list[int]:
     """Ids of the micro-batch folders under ``root`` that hold a finished write.
 
     A directory listing (file-system metadata only, no Spark job); a folder
-    counts once its writer's ``_SUCCESS`` marker exists.
+    counts once its writer's ``_SUCCESS`` marker exists, unless the committer
+    is set not to write markers. Folders below the running micro-batch's id
+    are complete either way: a micro-batch is committed only after its sink.
     """
     jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    markers = conf.get("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").lower() != "false"
     path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs = path.getFileSystem(conf)
     if not fs.exists(path):
         return []
     prefix = f"{BATCH_COL}="
@@ -60,7 +64,7 @@ def batch_ids(spark: SparkSession, root: str) -> list[int]:
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if not markers or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 ids.append(int(name[len(prefix):]))
     return sorted(ids)
 

@@ -120,3 +120,27 @@ def test_passenger_statistics_stream_equals_batch(spark, sf, tmp_path):
 def test_dedup_within_watermark_drops_redelivered_copies(spark, sf):
     n = distinct_messages(read_table(spark, sf, "bus_readings")).count()
     assert read_table(spark, sf, "bus_readings").count() > n
+
+
+def test_batch_listing_needs_markers_only_when_the_committer_writes_them(spark, tmp_path):
+    from civicflow.streaming.common import batch_ids
+
+    for i, marked in ((0, True), (1, False), (2, True)):
+        folder = tmp_path / f"batch_id={i}"
+        folder.mkdir()
+        if marked:
+            (folder / "_SUCCESS").write_text("")
+    (tmp_path / "other").mkdir()
+    assert batch_ids(spark, str(tmp_path)) == [0, 2]
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    key = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    before = conf.get(key)
+    conf.set(key, "false")
+    try:
+        assert batch_ids(spark, str(tmp_path)) == [0, 1, 2]
+    finally:
+        if before is None:
+            conf.unset(key)
+        else:
+            conf.set(key, before)
+    assert batch_ids(spark, str(tmp_path / "missing")) == []
