@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.llm import bpe, fingerprints, jaccard_join, line_dedup, packing
-from civicflow.llm.common import documents
+from civicflow.llm import bpe, fingerprints, jaccard_join, line_dedup, packing, quality_classifier, quality_rules
+from civicflow.llm.common import documents, fold_column
+from civicflow.sources.tables import read_table
 
 
 def tokenizer_file(name: str) -> str:
@@ -43,3 +44,25 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every text, held against an edited text and the next document."""
     return fingerprints.edit_likeness(documents(spark, data_dir))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass the base rules and are no outliers of their language and source."""
+    judged = quality_rules.apply_quality_rules(read_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "distance")
+
+
+def training_labels(spark: SparkSession, data_dir: str, label: str, folds: int, held_out: int) -> DataFrame:
+    """``doc_id`` and ``label`` of labelled documents outside the held-out fold, one row per id."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col(label).alias("label"))
+    return labels.where(fold_column(folds) != held_out).groupBy("doc_id").agg(F.max("label").alias("label"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is a good one, learned outside the held-out third."""
+    docs = documents(spark, data_dir)
+    model = quality_classifier.fit(docs.where(fold_column(3) != 1), training_labels(spark, data_dir, "quality", 3, 1))
+    return quality_classifier.score(docs, model).select(
+        "doc_id", (fold_column(3) == 1).alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
