@@ -214,3 +214,15 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     return members.join(groups, "set_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
         F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+
+
+def keep_one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with only the document of smallest id of every group of similar texts.
+
+    Rows that share an id are one document, of which one row stays. Rows
+    without an id cannot be told apart and all stay.
+    """
+    groups = similar_groups(docs, words, percent)
+    first = groups.where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns).union(
+        docs.where("doc_id IS NULL"))

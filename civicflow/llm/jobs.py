@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.llm import bpe, fingerprints, jaccard_join, line_dedup, packing, quality_classifier, quality_rules
+from civicflow.llm import (bpe, fingerprints, jaccard_join, line_dedup, lm_scoring, packing, quality_classifier,
+                           quality_rules, secret_scan, toxicity)
 from civicflow.llm.common import documents, fold_column
 from civicflow.sources.tables import read_table
 
@@ -66,3 +67,23 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_classifier.score(docs, model).select(
         "doc_id", (fold_column(3) == 1).alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is abusive, learned outside the held-out quarter."""
+    docs = documents(spark, data_dir)
+    detector = toxicity.fit(docs, training_labels(spark, data_dir, "toxic", 4, 2))
+    return toxicity.score(docs, detector).select(
+        "doc_id", (fold_column(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"),
+        *toxicity.FEATURES)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How natural each text is to a network trained on all of them."""
+    docs = documents(spark, data_dir)
+    return lm_scoring.score(docs, lm_scoring.fit(docs))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Possible credentials in every text, and which of them are real."""
+    return secret_scan.scan(documents(spark, data_dir), secret_scan.train())
