@@ -41,7 +41,7 @@ SHORT, NEVER = 48, 1 << 30
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
 #: Entries of a worker's cache; it starts anew when full.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 800_000
 
 
 def byte_symbols() -> list[str]:
@@ -147,32 +147,36 @@ def sufficient_lookahead(merges: Iterable[tuple[str, str]]) -> int:
     return most + longest
 
 
-class ByteEncoder(dict):
-    """Whole texts to ids and back; maps a stretch of text to its packed ids.
+class Encoder(dict):
+    """Whole texts to packed ids; maps a stretch of text to its ids.
 
-    The stretches are what lies between single blanks, with the blank in front.
+    Stretches are what lies between blanks, so that a text is split fast and
+    most of it is looked up. Their pretokens are remembered too.
     """
 
+    pattern = BYTE_PRETOKENS
+
     def __init__(self, path: str):
         super().__init__()
         self.table = MergeTable(path)
         self.pretokens: dict[str, bytes] = {}
-        self.special = regex.compile("(" + "|".join(map(regex.escape, self.table.special)) + ")") if self.table.special else None
+        self.special = regex.compile("(" + "|".join(map(regex.escape, self.table.special)) + ")")
         self.marks = [t[:2] for t in self.table.special]
 
     def __missing__(self, stretch: str) -> bytes:
-        return self._remember(stretch, self._pack(" " + stretch))
-
-    def _remember(self, stretch: str, packed: bytes) -> bytes:
+        packed = self._pack(self._whole(stretch))
         if len(self) >= CACHE_ENTRIES:
             self.clear()
         if len(stretch) <= 64:
             self[stretch] = packed
         return packed
 
+    def _whole(self, stretch: str) -> str:
+        return stretch
+
     def _pack(self, text: str) -> bytes:
         known, out = self.pretokens, []
-        for token in BYTE_PRETOKENS.findall(text):
+        for token in self.pattern.findall(text):
             ids = known.get(token)
             if ids is None:
                 ids = array("I", self.table.encode(token.encode())).tobytes()
@@ -185,12 +189,19 @@ class ByteEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """Ids as packed unsigned 32-bit integers; special tokens in the text are kept whole."""
-        if self.special and any(m in text for m in self.marks):
+        if any(m in text for m in self.marks):
             parts = self.special.split(text)
             return b"".join(struct.pack("=I", self.table.special[p]) if i % 2 else self._encode(p)
                             for i, p in enumerate(parts))
         return self._encode(text)
 
+
+class ByteEncoder(Encoder):
+    """For byte-level vocabularies, where a word's blank belongs to it; also decodes."""
+
+    def _whole(self, stretch: str) -> str:
+        return " " + stretch
+
     def _encode(self, text: str) -> bytes:
         first, *rest = BLANK_BETWEEN.split(text) if IRREGULAR_BLANKS.search(text) else text.split(" ")
         return self._pack(first) + b"".join(map(self.__getitem__, rest))
@@ -203,32 +214,10 @@ class ByteEncoder(dict):
         yield state.decode(b"", True)
 
 
-class WordEncoder(dict):
-    """Lower-cased words to ids for vocabularies with word ends; maps a word to its packed ids.
-
-    White space only separates, so a text's ids are those of its words in a row.
-    """
-
-    def __init__(self, path: str):
-        super().__init__()
-        self.table = MergeTable(path)
-        self.special = regex.compile("(" + "|".join(map(regex.escape, self.table.special)) + ")")
-        self.marks = [t[:2] for t in self.table.special]
-
-    def __missing__(self, word: str) -> bytes:
-        packed = array("I", (i for t in WORD_PRETOKENS.findall(word) for i in self.table.encode(t.encode()))).tobytes()
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-        if len(word) <= 64:
-            self[word] = packed
-        return packed
+class WordEncoder(Encoder):
+    """For lower-case vocabularies with word ends, where white space only separates."""
 
-    def encode(self, text: str) -> bytes:
-        if any(m in text for m in self.marks):
-            parts = self.special.split(text)
-            return b"".join(struct.pack("=I", self.table.special[p]) if i % 2 else self._encode(p)
-                            for i, p in enumerate(parts))
-        return self._encode(text)
+    pattern = WORD_PRETOKENS
 
     def _encode(self, text: str) -> bytes:
         if not text.isascii():
@@ -236,7 +225,7 @@ class WordEncoder(dict):
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         text = text.lower()
         if SEPARATORS.search(text):
-            return b"".join(map(self.__getitem__, WORD_PRETOKENS.findall(text)))
+            return self._pack(text)
         return b"".join(map(self.__getitem__, text.split()))
 
 

@@ -160,4 +160,6 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = 2048) -> DataFr
     """
     pieces = map_batches(docs.select("doc_id", "text"), _pieces(vocabulary, size, zlib.crc32),
                          "doc_id long, piece int, start long, length long, ids long")
-    return pack_pieces(pieces.withColumnRenamed("ids", "ids_crc32"), size)
+    # Packing reads the lengths more than once; the texts are tokenised once.
+    pieces = cut_lineage(docs.sparkSession, pieces.withColumnRenamed("ids", "ids_crc32"), "token-pieces")
+    return pack_pieces(pieces, size)
