@@ -20,7 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.llm.bpe import slices
@@ -64,6 +64,13 @@ def set_id(items: np.ndarray) -> int:
     return int((mixed ^ (mixed >> np.uint64(30))).sum(dtype=np.uint64).view(np.int64))
 
 
+def signature(items: np.ndarray) -> np.ndarray:
+    """Parity bits: bit i tells whether an odd number of shingles hash to i."""
+    bits = 64 * SIGNATURE_WORDS
+    hits = np.bincount(((items >> np.uint64(40)) % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((hits & 1).astype(np.uint8)).view(np.uint64)
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     offsets = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
     values = np.concatenate(arrays).view(np.int64) if arrays else np.empty(0, np.int64)
@@ -107,7 +114,7 @@ def _prefixes(docs: DataFrame, words: int, percent: int, ranked: tuple[np.ndarra
 
         def work(batch):
             for part in slices(batch, 1024):
-                ids, sizes, prefixes = [], [], []
+                ids, sizes, signatures, prefixes = [], [], [], []
                 for text in texts_of(part):
                     items = shingles(text, words)
                     key = set_id(items) if len(items) else None
@@ -116,36 +123,71 @@ def _prefixes(docs: DataFrame, words: int, percent: int, ranked: tuple[np.ndarra
                     if len(seen) >= 1_000_000:
                         seen.clear()
                     seen.add(key)
-                    ids.append(key), sizes.append(len(items)), prefixes.append(rarest(items))
-                yield {"set_id": ids, "n": sizes, "prefix": _lists(prefixes)}
+                    ids.append(key), sizes.append(len(items))
+                    signatures.append(signature(items)), prefixes.append(rarest(items))
+                yield {"set_id": ids, "n": sizes, "signature": _lists(signatures), "prefix": _lists(prefixes)}
         return work
 
-    return map_batches(docs, start, "set_id long, n int, prefix array<long>")
+    return map_batches(docs, start, "set_id long, n int, signature array<long>, prefix array<long>")
+
+
+def _slice_bits(percent: int) -> int:
+    """Halvings of the hash range after which a slice still tells unlike sets apart.
+
+    Similar sets differ in at most 2 (100 - percent) / (100 + percent) of a
+    set's size. A slice must hold at least that part for sets with little in
+    common to differ more within it alone.
+    """
+    return max(0, int(np.log2((100 + percent) / max(2 * (100 - percent), 1))))
+
 
+def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Whole sets of shingles, and those in the lowest slice of the hash range."""
+    limit = np.uint64((1 << (64 - _slice_bits(percent))) - 1)
 
-def _sets(docs: DataFrame, words: int) -> DataFrame:
-    """Whole sets with a parity signature: bit i says whether an odd number of shingles hash to i."""
     def start():
         def work(batch):
             for part in slices(batch, 256):
                 sets = [shingles(t, words) for t in texts_of(part)]
-                bits = [np.packbits(np.bincount((s >> np.uint64(40)) % np.uint64(64 * SIGNATURE_WORDS),
-                                                minlength=64 * SIGNATURE_WORDS).astype(np.uint8) & 1).view(np.int64)
-                        for s in sets]
-                yield {"set_id": [set_id(s) for s in sets], "items": _lists(sets),
-                       "signature": _lists([b.view(np.uint64) for b in bits])}
+                yield {"set_id": [set_id(s) for s in sets], "n": [len(s) for s in sets], "items": _lists(sets),
+                       "slice": _lists([s[:np.searchsorted(s, limit, "right")] for s in sets])}
         return work
 
-    return map_batches(docs, start, "set_id long, items array<long>, signature array<long>")
+    return map_batches(docs, start, "set_id long, n int, items array<long>, slice array<long>")
+
+
+def _may_link(percent: int) -> Column:
+    """Whether sets ``a`` and ``b`` can be similar enough, by size and signature.
+
+    Sets of n and m shingles link when they share at least
+    percent / (100 + percent) of n + m, so their signatures differ in few bits.
+    """
+    differ = reduce(lambda x, y: x + y, (
+        F.bit_count(F.col("a.signature")[i].bitwiseXOR(F.col("b.signature")[i])) for i in range(SIGNATURE_WORDS)))
+    return (F.expr(f"a.set_id <> b.set_id AND 100L * least(a.n, b.n) >= {percent}L * greatest(a.n, b.n)")
+            & (differ * (100 + percent) <= F.expr(f"{100 - percent}L * (a.n + b.n)")))
+
+
+def _reaches(percent: int) -> Column:
+    """Whether entries ``a`` and ``b`` of one index list leave room for enough common shingles around theirs."""
+    return F.expr(f"{100 + percent}L * (least(a.n - a.position, b.n - b.position) + least(a.position, b.position))"
+                  f" >= {percent}L * (a.n + b.n)")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough, by their whole sets."""
-    a, b = (sets.select(F.col("set_id").alias(k), F.col("items").alias(f"{k}_items")) for k in "ab")
-    both = pairs.join(b, "b").join(a, "a").select(
-        "a", "b", F.size(F.array_intersect("a_items", "b_items")).alias("common"),
-        (F.size("a_items") + F.size("b_items")).alias("total"))
-    return both.where(f"100L * common >= {percent}L * (total - common)").select("a", "b")
+    """The pairs (``a``, ``b``) whose whole sets are similar enough.
+
+    A slice of each set is compared first: sets that differ too much in it
+    differ too much, and their other shingles need not be fetched.
+    """
+    def with_common(pairs: DataFrame, part: str) -> DataFrame:
+        a, b = (sets.select(F.col("set_id").alias(k), F.col("n").alias(f"{k}_n"), F.col(part).alias(f"{k}_part")) for k in "ab")
+        return pairs.join(b, "b").join(a, "a").select(
+            "a", "b", (F.col("a_n") + F.col("b_n")).alias("total"), F.size(F.array_intersect("a_part", "b_part")).alias("common"),
+            (F.size("a_part") + F.size("b_part")).alias("parts"))
+
+    near = with_common(pairs, "slice").where(f"{100 + percent}L * (parts - 2 * common) <= {100 - percent}L * total").select("a", "b")
+    return with_common(near, "items").where(f"100L * common >= {percent}L * (total - common)").select("a", "b")
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -169,41 +211,38 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     order = np.argsort(top["shingle"].to_numpy(np.int64).view(np.uint64))
     ranked = top["shingle"].to_numpy(np.int64).view(np.uint64)[order], top["n"].to_numpy(np.int64)[order]
 
-    index = _prefixes(docs, words, percent, ranked).select(
-        "set_id", "n", F.posexplode("prefix").alias("position", "shingle"))
-    lists = Window.partitionBy("shingle")
-    index = index.withColumns({"low": F.min("set_id").over(lists), "high": F.max("set_id").over(lists)})
-    index = cut_lineage(spark, index.where("low <> high").drop("low", "high").distinct(), "shingle-index")
-
-    wanted = index.select("set_id").distinct().join(
+    prefixes = cut_lineage(spark, _prefixes(docs, words, percent, ranked), "shingle-prefixes")
+    index = prefixes.select("set_id", "n", F.posexplode("prefix").alias("position", "shingle"))
+    same_list = F.expr(f"a.shingle = b.shingle AND a.set_id <> b.set_id AND "
+                       f"100L * least(a.n, b.n) >= {percent}L * greatest(a.n, b.n)") & _reaches(percent)
+    # Only entries with a possible partner in their list go on, and only their texts are read again.
+    index = cut_lineage(spark, index.alias("a").join(index.alias("b"), same_list, "left_semi"), "shingle-index")
+    signatures = prefixes.select("set_id", "signature").dropDuplicates(["set_id"])
+    entries = index.distinct().join(signatures, "set_id")
+    entries = cut_lineage(spark, entries.alias("a").join(
+        entries.alias("b"), same_list & _may_link(percent), "left_semi"), "shingle-candidates")
+    wanted = entries.select("set_id").distinct().join(
         members.groupBy("set_id").agg(F.min("doc_id").alias("wanted")), "set_id").select("wanted").distinct()
-    sets = cut_lineage(spark, _sets(docs.join(wanted, docs.doc_id.eqNullSafe(wanted.wanted), "left_semi"), words)
-                       .dropDuplicates(["set_id"]), "shingle-sets")
+    sets = cut_lineage(spark, _sets(docs.join(
+        wanted, docs.doc_id.eqNullSafe(wanted.wanted), "left_semi"), words, percent), "shingle-sets")
 
     # The most typical set of a list has the most entries in shared lists for its size.
-    typical = index.groupBy("set_id").agg((F.count("*") / F.max("n")).alias("typical"))
+    typical = entries.groupBy("set_id").agg((F.count("*") / F.max("n")).alias("typical"))
     by_type = Window.partitionBy("shingle").orderBy(F.desc("typical"), "set_id")
-    ranked_lists = index.join(typical, "set_id").withColumns(
+    near = entries.select("shingle", "set_id").join(typical, "set_id").withColumns(
         {"first": F.first("set_id").over(by_type), "previous": F.lag("set_id").over(by_type)})
-    near = (ranked_lists.select("set_id", F.explode(F.array("first", "previous")).alias("other"))
-            .where("other <> set_id").selectExpr("least(set_id, other) AS a", "greatest(set_id, other) AS b").distinct())
+    near = (near.select("set_id", F.explode(F.array("first", "previous")).alias("other")).where("other <> set_id")
+            .selectExpr("least(set_id, other) AS first_id", "greatest(set_id, other) AS other_id").distinct())
+    known = entries.select("set_id", "n", "signature").dropDuplicates(["set_id"])
+    near = near.join(known.alias("a"), F.expr("first_id = a.set_id")).join(
+        known.alias("b"), F.expr("other_id = b.set_id") & _may_link(percent)).selectExpr("first_id AS a", "other_id AS b")
     links = cut_lineage(spark, _linked(near, sets, percent), "shingle-links")
 
-    groups = connected_components(links)
-    entries = (index.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
-               .join(sets.select("set_id", "signature"), "set_id")
-               .withColumn("component", F.coalesce("component", "set_id")))
-    a, b = (entries.select("shingle", *(F.col(c).alias(f"{k}_{c}") for c in
-                                        ("set_id", "n", "position", "component", "signature"))) for k in "ab")
-    differ = reduce(lambda x, y: x + y, (
-        F.bit_count(F.col("a_signature")[i].bitwiseXOR(F.col("b_signature")[i])) for i in range(SIGNATURE_WORDS)))
-    # Sets of sizes n and m that link share at least percent / (100 + percent) of n + m.
-    rest = (F.expr(f"100L * a_n >= {percent}L * b_n AND (a_n < b_n OR a_n = b_n AND a_set_id < b_set_id)")
-            & (F.col("a_component") != F.col("b_component"))
-            & F.expr(f"{100 + percent}L * (least(a_n - a_position, b_n - b_position) + least(a_position, b_position))"
-                     f" >= {percent}L * (a_n + b_n)")
-            & (differ * (100 + percent) <= F.expr(f"{100 - percent}L * (a_n + b_n)")))
-    late = a.join(b, (a.shingle == b.shingle) & rest).selectExpr("a_set_id AS a", "b_set_id AS b").distinct()
+    groups = connected_components(links).withColumnRenamed("id", "set_id")
+    entries = entries.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    late = entries.alias("a").join(entries.alias("b"), same_list & F.expr(
+        "a.component <> b.component AND a.set_id < b.set_id") & _may_link(percent)).selectExpr(
+        "a.set_id AS a", "b.set_id AS b").distinct()
     links = cut_lineage(spark, links.union(_linked(late, sets, percent)), "shingle-links")
 
     groups = members.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(
