@@ -13,8 +13,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Keys with no empty chunk.
-VALID_KEY_REGEX = r"^[^/]+(/[^/]+)*$"
+# Keys with no empty chunk. ``\z`` ends the text; ``$`` would also match before a last line break.
+VALID_KEY_REGEX = r"^[^/]+(/[^/]+)*\z"
 
 _PLAIN = set(string.ascii_letters + string.digits + "_")
 
@@ -38,7 +38,7 @@ def pattern_regex(pattern: str) -> str:
             parts.append("/[^/]+")
         else:
             parts.append("/" + _escape(chunk))
-    return "^" + "".join(parts) + "$"
+    return "^" + "".join(parts) + r"\z"
 
 
 def literal_prefix(pattern: str) -> list[str]:

@@ -37,9 +37,23 @@ READING_SCHEMA = T.StructType(
 )
 
 
+# Spark's reader otherwise takes NaN, also in quotes, for a number and accepts single quotes.
+STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
+
+def strict_json(value: Column, schema: T.StructType | str) -> Column:
+    """``value`` as ``schema``; null unless the text is exactly one JSON value.
+
+    ``from_json`` stops after the first value, so text behind it is found by
+    reading the whole as the only element of an array.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    return F.when(alone, F.from_json(value, schema, STRICT_JSON))
+
+
 def parse_air_payload(value: Column) -> Column:
     """Struct of the typed reading plus ``_valid``; not-JSON text gives all nulls."""
-    j = F.from_json(value, PAYLOAD_SCHEMA)
+    j = strict_json(value, PAYLOAD_SCHEMA)
     loc = j.getField("location")
     loc_is_string = F.coalesce(F.schema_of_variant(loc) == F.lit("STRING"), F.lit(False))
     valid = loc_is_string

@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# How far behind the newest arrival time a redelivered copy may still arrive.
-DEFAULT_DEDUP_DELAY = "1 hour"
 BATCH_COL = "batch_id"
 
 
 def dedup_stream(stream: DataFrame, key: str = "seq", arrival: str = "received_at",
-                 delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Drop redelivered copies; state is kept only within the watermark delay."""
+                 delay: str | None = None) -> DataFrame:
+    """Drop redelivered copies without losing late messages.
+
+    All keys seen are kept in the state store, which the session keeps in
+    RocksDB. With ``delay`` the state is cleared that far behind the newest
+    arrival time, and messages that come later than that are dropped.
+    """
+    if delay is None:
+        return stream.dropDuplicates([key])
     return stream.withWatermark(arrival, delay).dropDuplicatesWithinWatermark([key])
 
 
