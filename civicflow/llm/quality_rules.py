@@ -21,12 +21,12 @@ from civicflow.session import cut_lineage
 #: Transformed statistics, and the least standard deviation each is given: a
 #: source whose clean texts all lack symbols must not reject a text for one.
 FEATURES = {
-    "word_length": (F.expr("ln((word_chars + 50) / (n_words + 10))"), 0.10),
-    "symbols": (F.expr("ln(1 + 10 * n_symbols / (n_words + 10))"), 0.25),
-    "marks": (F.expr("ln(1 + 4 * marks / (n_words + 10))"), 0.20),
-    "upper": (F.expr("ln(1 + 10 * upper / (word_chars + 50))"), 0.12),
-    "repeated": (F.expr("n_repeat_words / (n_words + 10)"), 0.06),
-    "doubled": (F.expr("doubled_words / (n_words + 10)"), 0.04),
+    "word_length": ("ln((word_chars + 50) / (n_words + 10))", 0.10),
+    "symbols": ("ln(1 + 10 * n_symbols / (n_words + 10))", 0.25),
+    "marks": ("ln(1 + 4 * marks / (n_words + 10))", 0.20),
+    "upper": ("ln(1 + 10 * upper / (word_chars + 50))", 0.12),
+    "repeated": ("n_repeat_words / (n_words + 10)", 0.06),
+    "doubled": ("doubled_words / (n_words + 10)", 0.04),
 }
 #: Part of a group that its estimate rests on.
 CORE = 0.75
@@ -90,7 +90,7 @@ def judge(stats: DataFrame) -> DataFrame:
     no outlier of its group. Null languages and sources are groups of their own.
     """
     spark = stats.sparkSession
-    rows = stats.withColumns({c: e for c, (e, _) in FEATURES.items()}).withColumn(
+    rows = stats.withColumns({c: F.expr(formula) for c, (formula, _) in FEATURES.items()}).withColumn(
         "base_failed", F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words"))
     sizes = stats.groupBy("lang", "source").count().select(
         F.struct("lang", "source").alias("_key"),
