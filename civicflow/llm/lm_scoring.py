@@ -25,6 +25,8 @@ CLASSES, WIDTH, HIDDEN = 64, 16, 48
 SIDES = (-2, -1, 1, 2)
 #: Documents for the starting network, and the distance between the words that each document trains on.
 SAMPLE, STRIDE = 2_000, 16
+#: Examples that the starting network sees at least; a small sample is gone through more often.
+LEAST_EXAMPLES = 400_000
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -73,7 +75,8 @@ def vocabulary(counts: DataFrame) -> Words:
 def new_network(words: Words, seed: int = 3) -> list[np.ndarray]:
     random = np.random.default_rng(seed)
     sizes = ((len(words.group) + 1, WIDTH), (len(SIDES) * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
-    return [(random.normal(0, 0.1, s) if len(s) > 1 else np.zeros(s)).astype(np.float32) for s in sizes]
+    spread = (0.5, (len(SIDES) * WIDTH) ** -0.5, 0, HIDDEN ** -0.5, 0)
+    return [random.normal(0, k, s).astype(np.float32) for k, s in zip(spread, sizes)]
 
 
 def _around(ids: np.ndarray, edge: int, at: np.ndarray) -> np.ndarray:
@@ -127,12 +130,24 @@ def fit(docs: DataFrame) -> tuple[Words, list[np.ndarray]]:
     spark = docs.sparkSession
     words = vocabulary(cut_lineage(spark, word_counts(docs), "word-counts"))
     net = new_network(words)
-    texts = [r.text or "" for r in docs.select("text").where("length(text) < 20000").limit(SAMPLE).toLocalIterator()]
-    if not texts or not len(words.known):
+    known = spark.sparkContext.broadcast(words)
+
+    def examples():
+        def work(batch):
+            around, target = _examples(texts_of(batch), known.value, 4)
+            yield {"around": [around.astype(np.int32).tobytes()], "target": [target.astype(np.int32).tobytes()]}
+        return work
+
+    # Words are hashed in tasks only: the driver's Python may hash differently.
+    sample = map_batches(docs.select("text").where("length(text) < 20000").limit(SAMPLE), examples,
+                         "around binary, target binary").collect()
+    around = np.frombuffer(b"".join(r.around for r in sample), np.int32).reshape(-1, len(SIDES))
+    target = np.frombuffer(b"".join(r.target for r in sample), np.int32)
+    if not len(target):
         return words, net
-    around, target = _examples(texts, words, 4)
-    for rate in (0.5, 0.25):
-        net = train(net, around, target, rate)
+    passes = 1 + LEAST_EXAMPLES // len(target)
+    for i in range(passes):
+        net = train(net, around, target, 0.5 * (1 - i / passes))
     shared = spark.sparkContext.broadcast((words, net))
 
     def start():
