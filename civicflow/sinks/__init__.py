@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: How CSV files are written and read: quotes are doubled, only line feeds end a row.
+CSV_OPTIONS = {"header": "true", "escape": '"', "lineSep": "\n",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_rejects(rejects: DataFrame, path: str) -> None:
     """Quarantine rows that could not be decoded, as Parquet."""
     rejects.write.mode("append").parquet(path)
@@ -22,16 +27,19 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "append") -> None:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """CSV files that each start with a header line; nulls are empty fields and
-    text keeps its surrounding spaces."""
-    (df.write.mode(mode).option("header", "true")
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+    """CSV files that each start with a header line. Text is kept verbatim; an
+    empty text is a quoted empty field, a null an unquoted one."""
+    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark, path: str, schema: str):
-    """Read a CSV log written by ``write_csv`` (text kept verbatim)."""
-    return (spark.read.schema(schema).option("header", "true")
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+    """Read CSV files written with ``CSV_OPTIONS``.
+
+    Text may hold line breaks, so a file is read by one task; it was also
+    written by one.
+    """
+    # Unquoted empty fields become this value and thereby null; quoted ones stay empty text.
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true", nullValue="\0").csv(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,

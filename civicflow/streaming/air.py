@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicflow import sinks
 from civicflow.operators import air as air_ops
 from civicflow.sources.air_json import READING_COLUMNS, READING_SCHEMA, parse_air_payload
 from civicflow.streaming.common import dedup_stream, read_batches, write_batch
@@ -71,16 +72,14 @@ def start_broker_processor(stream: DataFrame, out_root: str, checkpoint: str, tr
 def start_csv_archive(stream: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None):
     """Append each valid reading once to CSV files with a header (exactly-once file sink)."""
     readings = _readings(parse_stream(stream)).select(*ARCHIVE_COLUMNS)
-    return (readings.writeStream.format("csv").option("header", "true")
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+    return (readings.writeStream.format("csv").options(**sinks.CSV_OPTIONS)
             .option("path", folder).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def read_csv_archive(spark: SparkSession, folder: str) -> DataFrame:
     schema = "seq long, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in READING_SCHEMA.fields)
-    return (spark.read.schema(schema).option("header", "true")
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(folder))
+    return sinks.read_csv(spark, folder, schema)
 
 
 def start_table_archive(stream: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None):
