@@ -142,7 +142,11 @@ def _slice_bits(percent: int) -> int:
 
 
 def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Whole sets of shingles, and those in the lowest slice of the hash range."""
+    """Whole sets of shingles, and the lowest slice of the hash range cut to 32 bits.
+
+    Sets whose members are cut short differ in no more members than before, so
+    slices never hide a link.
+    """
     limit = np.uint64((1 << (64 - _slice_bits(percent))) - 1)
 
     def start():
@@ -150,10 +154,10 @@ def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for part in slices(batch, 256):
                 sets = [shingles(t, words) for t in texts_of(part)]
                 yield {"set_id": [set_id(s) for s in sets], "n": [len(s) for s in sets], "items": _lists(sets),
-                       "slice": _lists([s[:np.searchsorted(s, limit, "right")] for s in sets])}
+                       "slice": [np.unique(s[:np.searchsorted(s, limit, "right")].astype(np.uint32)).view(np.int32) for s in sets]}
         return work
 
-    return map_batches(docs, start, "set_id long, n int, items array<long>, slice array<long>")
+    return map_batches(docs, start, "set_id long, n int, items array<long>, slice array<int>")
 
 
 def _may_link(percent: int) -> Column:
@@ -178,10 +182,16 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole sets are similar enough.
 
     A slice of each set is compared first: sets that differ too much in it
-    differ too much, and their other shingles need not be fetched.
+    differ too much, and their other shingles need not be fetched. Pairs are
+    written before sets are fetched for them, so that Spark knows how many
+    there are and moves only the sets that are in a pair while those are few.
     """
+    spark = pairs.sparkSession
+
     def with_common(pairs: DataFrame, part: str) -> DataFrame:
+        pairs = cut_lineage(spark, pairs, "shingle-pairs")
         a, b = (sets.select(F.col("set_id").alias(k), F.col("n").alias(f"{k}_n"), F.col(part).alias(f"{k}_part")) for k in "ab")
+        a = a.join(pairs.select("a").distinct(), "a", "left_semi")
         return pairs.join(b, "b").join(a, "a").select(
             "a", "b", (F.col("a_n") + F.col("b_n")).alias("total"), F.size(F.array_intersect("a_part", "b_part")).alias("common"),
             (F.size("a_part") + F.size("b_part")).alias("parts"))
@@ -218,11 +228,12 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     # Only entries with a possible partner in their list go on, and only their texts are read again.
     index = cut_lineage(spark, index.alias("a").join(index.alias("b"), same_list, "left_semi"), "shingle-index")
     signatures = prefixes.select("set_id", "signature").dropDuplicates(["set_id"])
-    entries = index.distinct().join(signatures, "set_id")
+    entries = cut_lineage(spark, index.distinct().join(signatures, "set_id"), "shingle-entries")
     entries = cut_lineage(spark, entries.alias("a").join(
         entries.alias("b"), same_list & _may_link(percent), "left_semi"), "shingle-candidates")
-    wanted = entries.select("set_id").distinct().join(
-        members.groupBy("set_id").agg(F.min("doc_id").alias("wanted")), "set_id").select("wanted").distinct()
+    # Written first, so that Spark knows its size and moves the texts only if it is too large to broadcast.
+    wanted = cut_lineage(spark, entries.select("set_id").distinct().join(
+        members.groupBy("set_id").agg(F.min("doc_id").alias("wanted")), "set_id").select("wanted").distinct(), "shingle-texts")
     sets = cut_lineage(spark, _sets(docs.join(
         wanted, docs.doc_id.eqNullSafe(wanted.wanted), "left_semi"), words, percent), "shingle-sets")
 
