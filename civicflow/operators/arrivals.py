@@ -37,7 +37,7 @@ def next_arrivals(estimates: DataFrame, radius_km: float = 0.0,
     # Latest first: a running max of the negated arrival time over the rows
     # "before" in this order is the earliest arrival at or after each row.
     reverse = [F.col(c).desc() for c in EVENT_ORDER]
-    chunked = scan.assign_chunks(rows, ["bus_id"], -S.micros(F.col("timestamp")), chunk_rows)
+    chunked = scan.assign_chunks(rows, ["bus_id"], reverse, chunk_rows)
     out = scan.running(chunked, ["bus_id"], reverse, -F.col("_arr_us"), "max", include_current=True, out="_neg")
     return (out.withColumn("next_arrival", -F.col("_neg") / F.lit(1e6))
             .drop("_neg", "_arr_us", scan.CHUNK))

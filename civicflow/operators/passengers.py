@@ -32,7 +32,7 @@ def reading_extremes(valid: DataFrame) -> DataFrame:
 
 def running_totals(valid: DataFrame, chunk_rows: int = scan.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Each message's bus total so far (null counts add 0), chunk-parallel per bus."""
-    chunked = scan.assign_chunks(valid, ["bus_id"], F.unix_micros(F.col("received_at")), chunk_rows)
+    chunked = scan.assign_chunks(valid, ["bus_id"], ORDER, chunk_rows)
     out = scan.running(chunked, ["bus_id"], ORDER, F.coalesce(F.col("people_in_bus").cast("long"), F.lit(0).cast("long")),
                        "sum", include_current=True, out="running_total")
     return out.drop(scan.CHUNK)

@@ -3,10 +3,10 @@
 A running aggregate "per bus in arrival order" is usually written as a window
 partitioned by the bus. That puts every message of a bus in one task, and a
 bus that sends a third of all messages then serialises a third of the job.
-Here each key's rows are cut into chunks of about ``chunk_rows`` rows along
-the order column; a window runs inside each chunk, and the total of all
-earlier chunks of the same key (a small table, one row per chunk) is added
-back. The result equals the plain window exactly.
+Here the rows are cut into chunks of about ``chunk_rows`` rows along key and
+order; a window runs inside each chunk, and the total of all earlier chunks of
+the same key (a small table, one row per chunk) is added back. The result
+equals the plain window exactly.
 """
 
 from __future__ import annotations
@@ -14,12 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Default number of rows per chunk of one key.
+from civicflow.session import cut_lineage
+
+# Default number of rows per chunk.
 DEFAULT_CHUNK_ROWS = 2_000_000
-# Largest per-key chunk table folded into the plan as literal maps (which
-# travel with every task); a larger one is joined instead, and adaptive
-# execution broadcasts it only when its measured size is small.
-LITERAL_KEYS = 20_000
 
 CHUNK = "_chunk"
 GLOBAL_KEY = "_all"
@@ -46,51 +44,24 @@ def join_summary(df: DataFrame, summary: DataFrame, on: list[str]) -> DataFrame:
     return df.join(renamed, cond, "left").drop(*[f"_sk_{c}" for c in on])
 
 
-def assign_chunks(df: DataFrame, keys: list[str], order_value: Column,
-                  chunk_rows: int = DEFAULT_CHUNK_ROWS, max_keys: int = LITERAL_KEYS) -> DataFrame:
-    """Add ``_chunk``: consecutive ranges of ``order_value`` per key.
-
-    Each key's span of the order value is cut into ceil(rows / chunk_rows)
-    ranges of equal width, so chunk numbers grow with the order and a key's
-    chunk holds about ``chunk_rows`` rows when its rows are spread evenly.
-    Equal order values always share a chunk.
+def assign_chunks(df: DataFrame, keys: list[str], order: list[str | Column],
+                  chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Add ``_chunk``: consecutive pieces of about ``chunk_rows`` rows in ``order`` per key.
 
-    The per-key (start, width) table is small: when it has at most
-    ``max_keys`` rows (checked) it is folded into the plan as a literal map,
-    so no join is needed; otherwise it is joined.
+    Spark's range partitioning places the cuts by sampled row counts, so a
+    burst of messages is split like any other stretch. Chunk numbers grow with
+    the order within a key. The chunked rows are written to the checkpoint
+    folder: another evaluation may sample other cuts, and all readers of
+    ``_chunk`` must see the same ones.
     """
-    df = df.withColumn("_ord", order_value.cast("long"))
-    stats = (df.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min("_ord").alias("_lo"), F.max("_ord").alias("_hi"))
-             .select(*keys, "_lo",
-                     F.greatest(F.lit(1).cast("long"),
-                                F.ceil((F.col("_hi") - F.col("_lo") + 1) /
-                                       F.ceil(F.col("_n") / F.lit(float(chunk_rows))))).alias("_width")))
-    rows = stats.limit(max_keys + 1).collect() if len(keys) == 1 else None
-    if rows is not None and len(rows) <= max_keys:
-        key = keys[0]
-        if not rows:
-            return df.withColumn(CHUNK, F.lit(0).cast("long")).drop("_ord")
-        # A map cannot hold a null key: the null group gets its own literals.
-        named = [r for r in rows if r[key] is not None]
-        unnamed = [r for r in rows if r[key] is None]
-        start = width = F.lit(None).cast("long")
-        if named:
-            start = F.element_at(F.map_from_arrays(F.lit([r[key] for r in named]),
-                                                   F.lit([int(r["_lo"]) for r in named])), F.col(key))
-            width = F.element_at(F.map_from_arrays(F.lit([r[key] for r in named]),
-                                                   F.lit([int(r["_width"]) for r in named])), F.col(key))
-        if unnamed:
-            start = F.when(F.col(key).isNull(), F.lit(int(unnamed[0]["_lo"]))).otherwise(start)
-            width = F.when(F.col(key).isNull(), F.lit(int(unnamed[0]["_width"]))).otherwise(width)
-        chunk = F.floor((F.col("_ord") - start) / width).cast("long")
-        return df.withColumn(CHUNK, chunk).drop("_ord")
-    out = join_summary(df, stats, keys)
-    return (out.withColumn(CHUNK, F.floor((F.col("_ord") - F.col("_lo")) / F.col("_width")).cast("long"))
-            .drop("_lo", "_width", "_ord"))
-
-
-def running(df: DataFrame, keys: list[str], order: list[str], value: Column, how: str,
+    pieces = -(-df.count() // chunk_rows)
+    if pieces <= 1:
+        return df.withColumn(CHUNK, F.lit(0))
+    ranged = df.repartitionByRange(pieces, *keys, *order).withColumn(CHUNK, F.spark_partition_id())
+    return cut_lineage(df.sparkSession, ranged, "chunks")
+
+
+def running(df: DataFrame, keys: list[str], order: list[str | Column], value: Column, how: str,
             include_current: bool, out: str) -> DataFrame:
     """Running ``sum`` or ``max`` of ``value`` per key in ``order``, chunk-parallel.
 
@@ -114,14 +85,14 @@ def running(df: DataFrame, keys: list[str], order: list[str], value: Column, how
     return joined.withColumn(out, combined).drop("_v", "_local", "_carry")
 
 
-def positions(df: DataFrame, order: list[str], order_value: Column,
-              chunk_rows: int = DEFAULT_CHUNK_ROWS, out: str = "_pos") -> DataFrame:
+def positions(df: DataFrame, order: list[str], chunk_rows: int = DEFAULT_CHUNK_ROWS,
+              out: str = "_pos") -> DataFrame:
     """1-based position of every row in ``order`` over all rows.
 
     A running count over chunks of the order, so no single task sorts every
     row; ``order`` must not tie.
     """
     df, keys = with_key(df, [])
-    chunked = assign_chunks(df, keys, order_value, chunk_rows)
+    chunked = assign_chunks(df, keys, order, chunk_rows)
     ranked = running(chunked, keys, order, F.lit(1).cast("long"), "sum", True, out)
     return ranked.drop(CHUNK, GLOBAL_KEY)

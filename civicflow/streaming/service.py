@@ -81,7 +81,7 @@ def start_tracking(stream: DataFrame, out_root: str, checkpoint: str, clock: str
         if cut > before:
             upto = new_rows
             if cut < before + n:
-                ranked = scan.positions(new_rows, svc.ORDER, F.unix_micros("received_at"), chunk_rows)
+                ranked = scan.positions(new_rows, svc.ORDER, chunk_rows)
                 upto = ranked.filter(F.col("_pos") <= F.lit(cut - before)).drop("_pos")
             base = upto if prev_stretch is None else prev_stretch.select(*STRETCH_COLUMNS).unionByName(upto)
             write_batch(_snapshot(base), f"{out_root}/snapshot", batch_id, fmt="json")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -18,13 +19,15 @@ def _rows(spark):
     return spark.createDataFrame(data, "seq long, k string, t long, v long")
 
 
-def test_joined_chunk_table_equals_literal_maps(spark):
-    df = _rows(spark)
-    literal = scan.assign_chunks(df, ["k"], F.col("t"), chunk_rows=7)
-    joined = scan.assign_chunks(df, ["k"], F.col("t"), chunk_rows=7, max_keys=1)
-    a = {r["seq"]: r["_chunk"] for r in literal.collect()}
-    b = {r["seq"]: r["_chunk"] for r in joined.collect()}
-    assert a == b and len(set(a.values())) > 3
+def test_chunks_follow_row_counts_through_a_burst(spark):
+    # Half of all rows arrive within one of a thousand seconds.
+    times = [500] * 200 + [5 * i for i in range(200)]
+    df = spark.createDataFrame(list(enumerate(times)), "seq long, t long").withColumn("k", F.lit("a"))
+    chunked = scan.assign_chunks(df, ["k"], ["t", "seq"], chunk_rows=40).collect()
+    sizes = Counter(r["_chunk"] for r in chunked)
+    assert len(sizes) >= 8 and max(sizes.values()) <= 80
+    in_order = [r["_chunk"] for r in sorted(chunked, key=lambda r: (r["t"], r["seq"]))]
+    assert in_order == sorted(in_order)
 
 
 def test_running_sum_and_max_equal_plain_window(spark):
@@ -33,8 +36,8 @@ def test_running_sum_and_max_equal_plain_window(spark):
     ref = {r["seq"]: (r["s"], r["m"]) for r in df.select(
         "seq", F.sum("v").over(plain.rowsBetween(Window.unboundedPreceding, 0)).alias("s"),
         F.max("v").over(plain.rowsBetween(Window.unboundedPreceding, -1)).alias("m")).collect()}
-    for max_keys in (1, 100):
-        chunked = scan.assign_chunks(df, ["k"], F.col("t"), chunk_rows=4, max_keys=max_keys)
+    for chunk_rows in (4, 1000):
+        chunked = scan.assign_chunks(df, ["k"], ["t", "seq"], chunk_rows)
         out = scan.running(chunked, ["k"], ["t", "seq"], F.col("v"), "sum", True, "s")
         out = scan.running(out, ["k"], ["t", "seq"], F.col("v"), "max", False, "m")
         got = {r["seq"]: (r["s"], r["m"]) for r in out.collect()}
