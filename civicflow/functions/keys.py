@@ -70,10 +70,15 @@ def position_key(bus_id="bus_id", timestamp="timestamp") -> Column:
     return F.concat(F.lit("bus/"), F.col(bus_id), F.lit("/location/"), fixed6(F.col(timestamp)))
 
 
-def air_reading_key(location="location", timestamp="timestamp") -> Column:
-    """environment/air_quality/publish/{location}/{timestamp:.6f}."""
-    return F.concat(F.lit("environment/air_quality/publish/"), F.col(location), F.lit("/"),
-                    fixed6(F.col(timestamp)))
+def air_reading_key(location: Column, payload: Column) -> Column:
+    """environment/air_quality/publish/{location}/{timestamp:.6f}.
+
+    The timestamp is rounded half up from its digits in the JSON ``payload``,
+    which a double would not keep; one too long for a decimal is taken as a double.
+    """
+    exact = F.from_json(payload, "timestamp decimal(38, 6)").getField("timestamp").cast("string")
+    rough = F.from_json(payload, "timestamp double").getField("timestamp")
+    return F.concat(F.lit("environment/air_quality/publish/"), location, F.lit("/"), F.coalesce(exact, fixed6(rough)))
 
 
 def alert_key(timestamp="timestamp") -> Column:

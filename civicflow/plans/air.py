@@ -9,7 +9,8 @@ from civicflow import sinks
 from civicflow.functions import air as A
 from civicflow.functions import keys as K
 from civicflow.operators import air as air_ops
-from civicflow.session import new_work_dir
+from civicflow.operators import keyed
+from civicflow.session import cut_lineage, new_work_dir
 from civicflow.sources.air_json import READING_COLUMNS, parse_air_messages, parse_air_payload
 from civicflow.sources.framed import split_frames
 from civicflow.sources.tables import distinct_messages, read_table
@@ -79,11 +80,24 @@ def publish_air_json(spark: SparkSession, data_dir: str, framed: bool = False,
     text = air_ops.enriched_json("value")
     if framed:
         text = F.concat(F.lit(A.TOPIC_PROCESSED + " "), text)
-    out = readings.select("seq", text.alias("value"))
+    # The lines carry no seq, so what is returned is kept beside them.
+    out = cut_lineage(spark, readings.select("seq", text.alias("value")), "published_air")
     sinks.write_lines(out, F.col("value"), out_dir or new_work_dir(spark, "publish_air_json"))
     return out
 
 
+def publish_air_samples(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Every valid air reading under the key of its location and time, as the
+    sensors publish it; the store keeps the last payload of each key."""
+    readings, _ = air_readings(spark, data_dir, keep_raw=True)
+    samples = cut_lineage(spark, readings.select(
+        "seq", K.air_reading_key(F.col("location"), F.col("value")).alias("key"), F.col("value").alias("payload")),
+        "air_samples")
+    keyed.write_store(keyed.latest_per_key(samples.withColumn("store", F.lit("air"))),
+                      store_dir or new_work_dir(spark, "publish_air_samples"))
+    return samples
+
+
 def air_quality_request_reply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reply to each reading request with the enriched reading; keep the last
     processed reply and the last alert under their fixed store keys."""
@@ -115,7 +129,8 @@ def framed_air_lines(spark: SparkSession, data_dir: str, prefix: str = A.TOPIC_A
 def framed_air_processing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Framed air lines in; framed processed readings and alerts out."""
     readings, rejects = framed_air_lines(spark, data_dir)
-    out = air_ops.route(readings, A.TOPIC_PROCESSED, A.TOPIC_ALERTS, dest_col="topic", keep=("line_id",))
+    out = cut_lineage(spark, air_ops.route(readings, A.TOPIC_PROCESSED, A.TOPIC_ALERTS, dest_col="topic",
+                                           keep=("line_id",)), "framed_air")
     work = new_work_dir(spark, "framed_air_processing")
     payload = F.to_json(F.struct("location", "timestamp", F.lit(True).alias("processed"),
                                  "airquality_index", "restricted", "message"))
@@ -131,8 +146,12 @@ def keyed_air_processing(spark: SparkSession, data_dir: str) -> DataFrame:
     readings, rejects = parse_air_messages(published, value="payload", keep=["seq"])
     out = air_ops.route(readings, A.KEY_PROCESSED, "alert", dest_col="out_key")
     out = out.withColumn("out_key", F.when(F.col("out_key") == "alert", K.alert_key()).otherwise(F.col("out_key")))
+    out = cut_lineage(spark, out, "keyed_air")
     work = new_work_dir(spark, "keyed_air_processing")
-    sinks.write_table(out, work + "/store")
+    payload = F.to_json(F.struct("location", "timestamp", "airquality_index", "restricted", "message"))
+    stored = out.filter(F.col("out_key").isNotNull()).select(
+        F.lit("air").alias("store"), F.col("out_key").alias("key"), payload.alias("payload"), "seq")
+    keyed.write_store(keyed.latest_per_key(stored), work + "/store")
     sinks.write_rejects(rejects, work + "/rejects")
     return out
 
@@ -169,6 +188,11 @@ valid_air AS (
 
 VALID_AIR_SQL = valid_air_sql("SELECT DISTINCT seq, value FROM air_messages")
 
+AIR_SAMPLES_SQL = f"""WITH {VALID_AIR_SQL}
+SELECT seq, 'environment/air_quality/publish/' || location || '/'
+            || CAST(CAST(json_extract_string(value, '$.timestamp') AS DECIMAL(38, 6)) AS VARCHAR) AS key, value AS payload
+FROM valid_air"""
+
 AIR_ENRICHMENT_SQL = f"""WITH {VALID_AIR_SQL}
 SELECT seq, location, timestamp, true AS processed, (pm2_5 + pm10) + o3 AS airquality_index,
        CASE WHEN (pm2_5 + pm10) + o3 > 180 THEN true END AS restricted

@@ -13,6 +13,7 @@ from civicflow.operators import bus as bus_ops
 from civicflow.operators import passengers as pax
 from civicflow.operators import scan
 from civicflow.session import new_work_dir
+from civicflow.sources import bus_protobuf
 from civicflow.sources.tables import distinct_messages, read_table
 
 BUS_COLUMNS = ["seq", "bus_id", "bus_type", "location", "bus_capacity", "people_in_bus", "driving_time",
@@ -134,6 +135,14 @@ def arrival_estimate_quality(spark: SparkSession, data_dir: str, radius_km: floa
     return arrivals.estimate_quality(estimates, radius_km, horizon_minutes)
 
 
+def publish_bus_readings(spark: SparkSession, data_dir: str, dialect: str = "double",
+                         topic_dir: str | None = None) -> DataFrame:
+    """Every bus reading as a binary bus message in the bus topic folder."""
+    path = topic_dir or new_work_dir(spark, "publish_bus_readings")
+    sinks.write_table(bus_protobuf.encode_readings(bus_messages(spark, data_dir), dialect), path)
+    return spark.read.parquet(path)
+
+
 def sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_messages(spark, data_dir).select("seq", K.position_key().alias("key"))
 

@@ -92,6 +92,14 @@ def fleet_average_emitter(spark: SparkSession, data_dir: str) -> DataFrame:
     return avg.select("average_passengers", "buses")
 
 
+def passenger_average_stream(spark: SparkSession, data_dir: str, lateness: str = "6 hours") -> DataFrame:
+    """Average passengers per bus of each twenty-minute window, as last published."""
+    work = new_work_dir(spark, "passenger_average_stream")
+    run_to_end(pax_stream.start_window_average(stream_table(spark, data_dir, "bus_readings"),
+                                               work + "/out", work + "/checkpoint", lateness))
+    return pax_stream.window_averages(spark, work + "/out")
+
+
 def bus_arrival_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "bus_arrival_estimates")
     run_to_end(topics.start_arrivals(stream_table(spark, data_dir, "station_positions"),
@@ -150,6 +158,7 @@ FROM (SELECT DISTINCT ON (seq) seq, bus_id, timestamp FROM bus_readings ORDER BY
             f"SELECT bus_id, seq, timestamp FROM ({service.SERVICE_SCORES_SHARED_SQL}) WHERE reset",
         "passenger_statistics_stream": stats,
         "fleet_average_emitter": bus.FLEET_AVERAGE_SQL,
+        "passenger_average_stream": bus.WINDOWED_AVERAGE_SQL,
         "bus_arrival_estimates": arrivals,
         "consumer_group_replay": replay,
     }

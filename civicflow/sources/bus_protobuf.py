@@ -194,6 +194,35 @@ def encode_events(df: DataFrame, dialect: str = "double") -> DataFrame:
 
 
 BUS_COLUMNS = [f.name for f in BUS_FIELDS_SCHEMA]
+PARTS = ("location", "black_box")
+
+
+def _to_message(cls, row: dict):
+    """A reading as BusData. Null fields stay unset; a part that is not null is always written."""
+    power = "fuel_level" if row["bus_type"] == "conventional" else "battery_level"
+    msg = cls(**{c: row[c] for c in BUS_COLUMNS if c == power or c not in (*PARTS, *POWER_SOURCE)})
+    for part in PARTS:
+        if row[part] is not None:
+            target = getattr(msg, part)
+            target.SetInParent()
+            for name, value in row[part].items():
+                if name == "error_codes":
+                    target.error_codes.extend(code or 0 for code in value or [])
+                elif value is not None:
+                    setattr(target, name, value)
+    return msg
+
+
+def encode_readings(df: DataFrame, dialect: str = "double") -> DataFrame:
+    """Bus readings (``seq`` and the bus fields) as BusData messages in ``value``."""
+    def run(batches):
+        cls = message_class(dialect)
+        for batch in batches:
+            values = [_to_message(cls, row).SerializeToString() for row in batch.to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("seq"), pa.array(values, pa.binary())], ["seq", "value"])
+
+    ship_package(df.sparkSession)
+    return df.select("seq", *BUS_COLUMNS).mapInArrow(run, "seq long, value binary")
 
 
 def split_decoded(decoded: DataFrame, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:

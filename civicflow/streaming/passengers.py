@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from civicflow.operators import bus as bus_ops
 from civicflow.operators import passengers as pax
 from civicflow.operators import scan
-from civicflow.streaming.common import dedup_stream, latest_batch, write_batch
+from civicflow.streaming.common import BATCH_COL, dedup_stream, latest_batch, write_batch
 
 STATS_SCHEMA = T.StructType([
     T.StructField("bus_id", T.StringType()), T.StructField("total_passengers", T.LongType()),
@@ -85,6 +85,35 @@ def start_statistics(stream: DataFrame, out_root: str, checkpoint: str, trigger:
     return stats_query, alerts_query
 
 
+def start_window_average(stream: DataFrame, out_root: str, checkpoint: str, lateness: str = "6 hours",
+                         trigger: dict | None = None):
+    """Average passengers per bus of each twenty-minute window, published to
+    ``out_root/average_passengers`` whenever a micro-batch changes it.
+
+    Windows stay open until ``lateness`` behind the newest event time; an open
+    window keeps its total and its set of bus ids, so its size is the fleet's.
+    """
+    rows = (bus_ops.valid_readings(dedup_stream(stream)).filter(F.col("people_in_bus").isNotNull())
+            .withColumn("event_time", F.timestamp_seconds(F.col("timestamp"))).withWatermark("event_time", lateness))
+    averages = (rows.groupBy(F.window("event_time", pax.WINDOW).alias("w"))
+                .agg(F.sum("people_in_bus").cast("long").alias("total_passengers"),
+                     F.size(F.collect_set("bus_id")).cast("long").alias("buses"))
+                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                        "total_passengers", "buses",
+                        (F.col("total_passengers") / F.col("buses")).alias("average_passengers")))
+    return (averages.writeStream.outputMode("update")
+            .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{out_root}/average_passengers", batch_id))
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+
+
+def window_averages(spark: SparkSession, out_root: str) -> DataFrame:
+    """Every window as last published."""
+    published = spark.read.parquet(f"{out_root}/average_passengers")
+    columns = [c for c in published.columns if c != BATCH_COL]
+    return (published.groupBy("window_start").agg(F.max_by(F.struct(*columns), BATCH_COL).alias("_last"))
+            .select("_last.*"))
+
+
 def current_statistics(spark: SparkSession, out_root: str) -> DataFrame | None:
     """The per-bus table written by the newest micro-batch."""
     return latest_batch(spark, f"{out_root}/buses", LAST)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicflow.sources import bus_protobuf as pb
 from civicflow.sources.framed import split_frames
@@ -56,3 +58,18 @@ def test_framed_lines_split_at_first_space(spark):
     assert {r["line_id"] for r in rejects.collect()} == {2}
     everything, bad = split_frames(df, "")
     assert everything.count() == 3 and {r["line_id"] for r in bad.collect()} == {2, 3}
+
+
+@pytest.mark.parametrize("dialect", pb.DIALECTS)
+def test_published_reading_decodes_to_itself(spark, dialect):
+    box = (1.5, None, 0.0, 2.0, [3, None, 0])
+    rows = [(1, "Bus1", "conventional", (47.5, 7.5), 40, None, 1.0, 0.0, 90.0, 1741000000.5, box, 0.0, None),
+            (2, None, "electric", None, 0, 3, None, 50.0, None, 1.0, None, None, -2.5)]
+    schema = T.StructType([T.StructField("seq", T.LongType()), *pb.BUS_FIELDS_SCHEMA])
+    out = pb.encode_readings(spark.createDataFrame(rows, schema), dialect)
+    back = {r["seq"]: r for r in pb.decode_payloads(out.withColumn("dialect", F.lit(dialect))).collect()}
+    assert back[1]["fuel_level"] == 0.0 and back[1]["battery_level"] is None and back[1]["people_in_bus"] == 0
+    assert back[1]["location"].asDict() == {"lat": 47.5, "lon": 7.5} and back[1]["timestamp"] == 1741000000.5
+    assert tuple(back[1]["black_box"]) == (1.5, 0.0, 0.0, 2.0, [3, 0, 0])
+    assert back[2]["bus_id"] == "" and back[2]["location"] is None and back[2]["black_box"] is None
+    assert back[2]["battery_level"] == -2.5 and back[2]["fuel_level"] is None

@@ -15,6 +15,7 @@ KEYS = {
     "bus_service_tracking_shared_clock": ["seq"],
     "passenger_statistics_stream": ["bus_id"],
     "fleet_average_emitter": ["buses"],
+    "passenger_average_stream": ["window_start"],
     "bus_arrival_estimates": ["seq"],
     "consumer_group_replay": ["group_id", "seq"],
 }
