@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,13 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
-def map_batches(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], Iterable[dict]]],
-                schema: str) -> DataFrame:
+def map_batches(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch | None], Iterable[dict]]],
+                schema: str, at_end: bool = False) -> DataFrame:
     """Apply a per-task function to Arrow batches of ``df``.
 
     ``start`` runs once in each task and returns a function from a batch to
-    dictionaries of columns; every dictionary becomes one output batch.
+    dictionaries of columns; every dictionary becomes one output batch. With
+    ``at_end`` the function gets None after the task's last batch.
     """
     ship_package(df.sparkSession)
     fields = StructType.fromDDL(schema)
@@ -33,8 +35,8 @@ def map_batches(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], It
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
-        for batch in batches:
-            if batch.num_rows:
+        for batch in chain(batches, [None] * at_end):
+            if batch is None or batch.num_rows:
                 for columns in work(batch):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(columns[f.name], f.type, from_pandas=False) for f in arrow], schema=arrow)

@@ -4,7 +4,8 @@ A window network sees two words before and two after a hidden word and predicts
 the hidden word's frequency class; how probable the word is in its class comes
 from counts over all documents. A document's score is the mean logarithm over
 all its words. The network starts from a bounded sample; then every partition
-of the corpus trains a copy on its own documents and the copies are averaged.
+of the corpus trains a copy on all words of its documents, and the copies are
+averaged: a word's vector over the partitions that have the word.
 """
 
 from __future__ import annotations
@@ -19,12 +20,12 @@ from civicflow.llm.bpe import slices
 from civicflow.llm.common import map_batches, texts_of
 from civicflow.session import cut_lineage
 
-#: Words known by name; all others share one probability.
-VOCABULARY = 60_000
+#: Occurrences from which a word is known by name; all rarer ones share one probability.
+LEAST_COUNT = 5
 CLASSES, WIDTH, HIDDEN = 64, 16, 48
 SIDES = (-2, -1, 1, 2)
-#: Documents for the starting network, and the distance between the words that each document trains on.
-SAMPLE, STRIDE = 2_000, 16
+#: Documents for the starting network, and the distance between the words of them that it learns to predict.
+SAMPLE, STRIDE = 2_000, 4
 #: Examples that the starting network sees at least; a small sample is gone through more often.
 LEAST_EXAMPLES = 400_000
 
@@ -61,15 +62,16 @@ class Words:
 
 
 def vocabulary(counts: DataFrame) -> Words:
-    """The most frequent words, cut into classes of equal total frequency; unknown words are a class."""
-    total, kinds = counts.agg(F.sum("n"), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).toPandas()
-    n = top["n"].to_numpy(float)
+    """All words but the rarest, cut into classes of equal total frequency; unknown words are a class."""
+    kinds, top = counts.count(), counts.where(F.col("n") >= LEAST_COUNT).toArrow()
+    word, n = top["word"].to_numpy(), top["n"].to_numpy().astype(float)
+    order = np.lexsort((word, -n))
+    word, n = word[order], n[order]
     group = np.minimum(np.cumsum(n) / max(n.sum(), 1) * (CLASSES - 1), CLASSES - 2).astype(np.int64)
     share = np.log(n / np.maximum(np.bincount(group, n, CLASSES), 1)[group])
-    order = np.argsort(top["word"].to_numpy(np.int64))
-    return Words(top["word"].to_numpy(np.int64)[order], np.r_[group[order], CLASSES - 1],
-                 np.r_[share[order], -np.log(max((kinds or 0) - len(n), 1))].astype(np.float32))
+    order = np.argsort(word)
+    return Words(word[order], np.r_[group[order], CLASSES - 1],
+                 np.r_[share[order], -np.log(max(kinds - len(n), 1))].astype(np.float32))
 
 
 def new_network(words: Words, seed: int = 3) -> list[np.ndarray]:
@@ -79,95 +81,97 @@ def new_network(words: Words, seed: int = 3) -> list[np.ndarray]:
     return [random.normal(0, k, s).astype(np.float32) for k, s in zip(spread, sizes)]
 
 
-def _around(ids: np.ndarray, edge: int, at: np.ndarray) -> np.ndarray:
-    padded = np.concatenate(([edge, edge], ids, [edge, edge]))
-    return padded[at[:, None] + 2 + np.array(SIDES)]
+def _stream(texts, words: Words) -> np.ndarray:
+    """Word numbers of all texts in one row, with two edges before, between and after the texts."""
+    edge = np.full(2, len(words.group), np.int32)
+    parts = [edge]
+    for text in texts:
+        parts += words.look_up(word_hashes(text)).astype(np.int32), edge
+    return np.concatenate(parts)
 
 
-def _forward(net: list[np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    x = net[0][around].reshape(len(around), -1)
-    h = np.tanh(x @ net[1] + net[2])
-    z = h @ net[3] + net[4]
-    z -= z.max(1, keepdims=True)
-    return x, h, z - np.log(np.exp(z).sum(1, keepdims=True))
+def train(net: list[np.ndarray], stream: np.ndarray, group: np.ndarray, rate: float, stride: int = 1, batch: int = 256) -> int:
+    """One pass of gradient descent over the stream's words in random order.
 
-
-def train(net: list[np.ndarray], around: np.ndarray, target: np.ndarray, rate: float, batch: int = 256) -> list[np.ndarray]:
-    """One pass of gradient descent over hidden words in random order."""
-    net = [w.copy() for w in net]
-    order = np.random.default_rng(len(target)).permutation(len(target))
+    Changes ``net`` and returns how many words it has predicted.
+    """
+    places = np.flatnonzero(stream < len(group))[::stride]
+    order = np.random.default_rng(len(places)).permutation(places)
+    vectors, columns = net[0].reshape(-1), np.arange(WIDTH)
     for at in range(0, len(order), batch):
         chosen = order[at:at + batch]
-        x, h, log_p = _forward(net, around[chosen])
-        slope = np.exp(log_p)
-        slope[np.arange(len(chosen)), target[chosen]] -= 1
+        around = stream[chosen[:, None] + np.array(SIDES)]
+        x = net[0][around].reshape(len(chosen), -1)
+        h = np.tanh(x @ net[1] + net[2])
+        z = h @ net[3] + net[4]
+        slope = np.exp(z - z.max(1, keepdims=True))
+        slope /= slope.sum(1, keepdims=True)
+        slope[np.arange(len(chosen)), group[stream[chosen]]] -= 1
         back = slope @ net[3].T * (1 - h * h)
-        inputs = (back @ net[1].T).reshape(-1, WIDTH)
         step = rate / len(chosen)
+        inputs = step * 8 * (back @ net[1].T)
         net[3] -= step * (h.T @ slope)
         net[4] -= step * slope.sum(0)
         net[1] -= step * (x.T @ back)
         net[2] -= step * back.sum(0)
-        np.subtract.at(net[0], around[chosen].ravel(), step * 8 * inputs)
-    return net
-
-
-def _examples(texts, words: Words, stride: int) -> tuple[np.ndarray, np.ndarray]:
-    around, target = [], []
-    for i, text in enumerate(texts):
-        ids = words.look_up(word_hashes(text))
-        at = np.arange(i % stride, len(ids), stride)
-        around.append(_around(ids, len(words.group), at)), target.append(words.group[ids[at]])
-    return np.concatenate(around), np.concatenate(target)
+        # One number at a time: NumPy is several times slower at adding up whole rows.
+        np.subtract.at(vectors, (around.reshape(-1, 1) * np.int64(WIDTH) + columns).ravel(), inputs.ravel())
+    return len(order)
 
 
 def fit(docs: DataFrame) -> tuple[Words, list[np.ndarray]]:
     """Count the words of all documents and train the network on all of them.
 
-    Every document trains with one word in ``STRIDE``. Each partition returns
-    one set of weights per batch of documents; Spark averages them by position.
+    Each partition returns its copy of the weights in rows of ``WIDTH``: those
+    of the words it has met and those of the layers. Spark averages the rows,
+    weighted by the words that they were trained on.
     """
     spark = docs.sparkSession
     words = vocabulary(cut_lineage(spark, word_counts(docs), "word-counts"))
     net = new_network(words)
     known = spark.sparkContext.broadcast(words)
 
-    def examples():
+    def streams():
         def work(batch):
-            around, target = _examples(texts_of(batch), known.value, 4)
-            yield {"around": [around.astype(np.int32).tobytes()], "target": [target.astype(np.int32).tobytes()]}
+            yield {"stream": [_stream(texts_of(batch), known.value).tobytes()]}
         return work
 
     # Words are hashed in tasks only: the driver's Python may hash differently.
-    sample = map_batches(docs.select("text").where("length(text) < 20000").limit(SAMPLE), examples,
-                         "around binary, target binary").collect()
-    around = np.frombuffer(b"".join(r.around for r in sample), np.int32).reshape(-1, len(SIDES))
-    target = np.frombuffer(b"".join(r.target for r in sample), np.int32)
-    if not len(target):
-        return words, net
-    passes = 1 + LEAST_EXAMPLES // len(target)
-    for i in range(passes):
-        net = train(net, around, target, 0.5 * (1 - i / passes))
+    sample = map_batches(docs.select("text").where("length(text) < 20000").limit(SAMPLE), streams, "stream binary").collect()
+    stream = np.frombuffer(b"".join(r.stream for r in sample), np.int32)
+    passes = 1 + LEAST_EXAMPLES * STRIDE // max(int((stream < len(words.group)).sum()), STRIDE)
+    for i in range(passes if len(stream) else 0):
+        train(net, stream, words.group, 0.5 * (1 - i / passes), STRIDE)
     shared = spark.sparkContext.broadcast((words, net))
+    columns = [f"w{i}" for i in range(WIDTH)]
 
     def start():
         words, first = shared.value
+        own = [w.copy() for w in first]
+        met, trained = np.zeros(len(own[0]), np.int64), 0
 
         def work(batch):
-            around, target = _examples(texts_of(batch), words, STRIDE)
-            if len(target):
-                # Embeddings stay as the sample taught them: they are most of the weights.
-                own = train(first, around, target, 0.1)
-                for layer in range(1, 5):
-                    yield {"layer": [layer], "n": [len(target)], "weights": [(own[layer].ravel() * len(target)).tolist()]}
+            nonlocal trained
+            if batch is not None:
+                for part in slices(batch, 1024):
+                    stream = _stream(texts_of(part), words)
+                    trained += train(own, stream, words.group, 0.1)
+                    np.add.at(met, stream, 1)
+            elif trained:
+                layers = np.concatenate([w.reshape(-1, WIDTH) for w in own[1:]])
+                rows = np.flatnonzero(met)
+                for row, n, weights in ((rows, met[rows], own[0][rows]),
+                                        (len(met) + np.arange(len(layers)), np.full(len(layers), trained), layers)):
+                    yield {"row": row, "n": n} | dict(zip(columns, weights.T.copy()))
         return work
 
-    copies = map_batches(docs.select("text"), start, "layer int, n long, weights array<double>")
-    sums = copies.select("layer", "n", F.posexplode("weights").alias("at", "weight")).groupBy("layer", "at").agg(
-        (F.sum("weight") / F.sum("n")).alias("weight")).toPandas().sort_values(["layer", "at"])
-    for layer, part in sums.groupby("layer"):
-        net[layer] = part["weight"].to_numpy(np.float32).reshape(net[layer].shape)
-    return words, net
+    copies = map_batches(docs.select("text"), start, "row long, n long, " + ", ".join(f"{c} float" for c in columns), at_end=True)
+    means = copies.groupBy("row").agg(*((F.sum(F.col(c) * F.col("n").cast("double")) / F.sum("n")).cast("float").alias(c)
+                                        for c in columns)).toArrow()
+    weights = np.concatenate([w.reshape(-1, WIDTH) for w in net])
+    weights[means["row"].to_numpy()] = np.column_stack([means[c].to_numpy() for c in columns])
+    ends = np.cumsum([w.size // WIDTH for w in net])[:-1]
+    return words, [part.reshape(w.shape) for part, w in zip(np.split(weights, ends), net)]
 
 
 def score(docs: DataFrame, model: tuple[Words, list[np.ndarray]]) -> DataFrame:
@@ -181,18 +185,16 @@ def score(docs: DataFrame, model: tuple[Words, list[np.ndarray]]) -> DataFrame:
 
     def start():
         words, net = shared.value
-        # What a neighbour adds to the hidden layer depends only on the word and its place.
-        parts = [net[0] @ net[1][i * WIDTH:(i + 1) * WIDTH] for i in range(len(SIDES))]
+        sides = [(2 + side, net[1][i * WIDTH:(i + 1) * WIDTH]) for i, side in enumerate(SIDES)]
 
         def log_p(ids: np.ndarray) -> float:
-            total = 0.0
+            total, edge = 0.0, [len(words.group)] * 2
+            padded = np.concatenate((edge, ids, edge))
             for at in range(0, len(ids), 4096):
-                place = np.arange(at, min(at + 4096, len(ids)))
-                around = _around(ids, len(words.group), place)
-                h = np.tanh(sum(p[around[:, i]] for i, p in enumerate(parts)) + net[2])
+                chosen, near = ids[at:at + 4096], net[0][padded[at:at + 4100]]
+                h = np.tanh(sum(near[i:i + len(chosen)] @ w for i, w in sides) + net[2])
                 z = h @ net[3] + net[4]
-                chosen = ids[place]
-                total += float((z[np.arange(len(place)), words.group[chosen]] + words.share[chosen]
+                total += float((z[np.arange(len(chosen)), words.group[chosen]] + words.share[chosen]
                                 - np.log(np.exp(z).sum(1))).sum(dtype=np.float64))
             return total
 
