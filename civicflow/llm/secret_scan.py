@@ -1,6 +1,7 @@
 """Find credentials in texts: a random forest removes look-alikes from the candidates.
 
-Every long run of key characters with a digit is a candidate. The forest sees
+Every long run of key characters with a digit is a candidate, and so is every
+value of eight or more characters after the name of a credential. The forest sees
 its length, how often letters, digits and signs alternate, how much of it is
 dictionary words, whether it lies in a path, and the words before it. It learns
 from labelled findings; ``example_findings`` makes up a set of known kinds.
@@ -20,6 +21,11 @@ from civicflow.llm.bpe import slices
 from civicflow.llm.common import map_batches, texts_of
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.~-]{16,}")
+#: A value after the name of a credential, up to the closing quote, a blank or the next field of a query string.
+NAMED = re.compile(
+    r"""(?i:passw(?:or)?d|passphrase|passcode|(?<![a-z])pass|pwd|secret|token|(?:api|access|private).?key|(?<![a-z])auth|bearer|credential)"""
+    r"""s?(?:[A-Z_\d-][\w-]{0,20})?["']?[ \t]{0,8}(?:=>|:=|==|[=:])[ \t]{0,8}"""
+    r"""(?:(["'])(?P<quoted>(?:(?!\1)\S){8,})|(?P<bare>[^\s"'](?:(?!&\w+=)[^\s"']){7,}))""")
 #: Characters before a candidate that are its context.
 CONTEXT = 40
 MASK = "[secret]"
@@ -34,6 +40,8 @@ DICTIONARY = re.compile(
 #: Words before a value that name it a credential, and those that name it a harmless identifier.
 CREDENTIAL = re.compile(r"pass(?:word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|private|auth|bearer|credential", re.I)
 HARMLESS = re.compile(r"commit|sha\d*|md5|checksum|digest|hash|uuid|guid|etag|revision|version|build|isbn|order|invoice|card|phone|id", re.I)
+#: Long ones are rare in words.
+CONSONANTS = re.compile("[b-df-hj-np-tv-xz]+", re.I)
 UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.I)
 
 #: Trees, examples of each kind to learn from, and the share of trees that must call a finding a secret.
@@ -54,6 +62,7 @@ def features(value: str, before: str) -> list[float]:
         float(bool(UUID.fullmatch(value))), float(bool(re.fullmatch("[0-9a-fA-F]+", value))),
         float(bool(named)), float(bool(HARMLESS.search(near[-16:])) and not named),
         float(near.rstrip(" \"'").endswith(("=", ":")) or "=" in value[:-2]),
+        max(map(len, CONSONANTS.findall(value)), default=0), (value[0] in "$<{[(%*") + (value[-1] in ">})]%*"),
         float(value.startswith(("AKIA", "ASIA", "ghp_", "gho_", "sk_live", "sk-", "xox", "AIza", "eyJ", "glpat-")))]
 
 
@@ -66,14 +75,25 @@ def example_findings(per_kind: int = EXAMPLES, seed: int = 11) -> list[tuple[str
     low_hex, mixed, capital = "0123456789abcdef", string.ascii_letters + string.digits, string.ascii_uppercase + string.digits
     named = lambda: prose() + r.choice(["password", "passwd", "token", "secret", "api_key", "apikey", "auth_token"]) + r.choice(
         ["=", " = ", ": ", " = \"", "=\"", ":"])
+    signs = "!@#$%^&*?+-_"
+    plain = ("required optional undefined forgotten something everything incorrect protected available characters generated "
+             "encrypted disabled username function returned security authentication different important information remember "
+             "invalid_request expired_token Settings Recovery Management Protection").split()
     common = ["image", "config", "static", "archive", "release", "report", "upload", "article", "product", "version"]
     kinds = {
         1: [lambda: ("AKIA" + some(capital, 16), prose()), lambda: ("ghp_" + some(mixed, 36), prose()),
             lambda: (some(low_hex, 16, 64), named()), lambda: (some(mixed, 16, 48), named()),
             lambda: (some(mixed + "+/", 40), r.choice([named, prose])()),
             lambda: (r.choice(["password=", "token=", "secret="]) + some(low_hex, 12, 40), prose()),
+            lambda: (some(mixed, 8, 15), named()), lambda: (word() + some(string.ascii_lowercase, 3) + some(string.digits, 3, 5), named()),
+            lambda: (some(mixed, 4, 10) + some(signs, 1, 2) + some(mixed + signs, 3, 8), named()),
+            lambda: (some(string.ascii_letters, 8, 15), named()), lambda: (some(string.ascii_lowercase, 8, 15), named()),
             lambda: ("eyJ" + some(mixed, 20, 40) + "." + some(mixed, 40, 90) + "." + some(mixed, 43), prose())],
-        0: [lambda: ("-".join(some(low_hex, k) for k in (8, 4, 4, 4, 12)), prose()),
+        0: [lambda: (r.choice(plain), named()), lambda: (r.choice(plain) + r.choice(["/", "-", "_", "."]) + r.choice(plain), named()),
+            lambda: (r.choice(["${%s}", "<%s>", "{{%s}}", "%s()", "[%s]", "$(%s)", "%%%s%%"]) % r.choice([str, str.upper])(
+                r.choice(plain) + r.choice(["", "_1", "_key"])), named()),
+            lambda: (some("*", 8, 16), named()),
+            lambda: ("-".join(some(low_hex, k) for k in (8, 4, 4, 4, 12)), prose()),
             lambda: (some(low_hex, 32, 64), prose() + r.choice(["commit ", "sha256:", "md5 ", "checksum ", "revision ", "etag "])),
             lambda: (some(string.digits, 16, 24), prose()),
             lambda: ("/".join([*r.sample(common, 2), word(), some(string.digits, 1, 8)]) + ".html", prose() + r.choice(["", "http://"])),
@@ -110,6 +130,8 @@ class Forest:
         if best[0] == np.inf:
             return at
         low = x[:, best[1]] <= best[2]
+        if low.all():  # the limit was rounded up to the larger value
+            return at
         nodes[at] = (*best[1:], self._grow(nodes, x[low], y[low], depth - 1),
                      self._grow(nodes, x[~low], y[~low], depth - 1), mean)
         return at
@@ -135,8 +157,17 @@ def train(findings: list[tuple[str, str, int]] | None = None) -> Forest:
 
 
 def findings_in(text: str, forest: Forest) -> list[tuple[int, int, float]]:
-    """Candidates as (start, end, probability). A name and its equals sign in front are not part of the secret."""
+    """Candidates as (start, end, probability), none overlapping another.
+
+    A name and its equals sign in front are not part of the secret. Secrets that
+    overlap become one; of other overlapping candidates the likelier one stays.
+    """
     out = []
+    for found in NAMED.finditer(text):
+        kind = "quoted" if found["quoted"] else "bare"
+        value, start = found[kind] if kind == "quoted" else found[kind].rstrip(".,;)"), found.start(kind)
+        if len(value) >= 8:
+            out.append((start, start + len(value), forest.probability(features(value, text[max(0, start - CONTEXT):start]))))
     for found in CANDIDATE.finditer(text):
         value = found[0].rstrip(".=-")
         if any(c.isdigit() for c in value):
@@ -146,7 +177,15 @@ def findings_in(text: str, forest: Forest) -> list[tuple[int, int, float]]:
             before = text[max(0, start - CONTEXT):start + skip]
             if len(value) - skip >= 8:
                 out.append((start + skip, start + len(value), forest.probability(features(value[skip:], before))))
-    return out
+    apart = []
+    for a, b, p in sorted(out):
+        if not apart or a >= apart[-1][1]:
+            apart.append((a, b, p))
+        elif min(p, apart[-1][2]) >= THRESHOLD:
+            apart[-1] = (apart[-1][0], max(b, apart[-1][1]), max(p, apart[-1][2]))
+        elif p > apart[-1][2]:
+            apart[-1] = (a, b, p)
+    return apart
 
 
 def scan(docs: DataFrame, forest: Forest) -> DataFrame:
