@@ -3,6 +3,8 @@
 "Usual" is a minimum-covariance-determinant estimate: the mean and covariance
 of the most concentrated part of each group, found by repeatedly keeping the
 documents nearest to the last estimate. Junk in a source cannot pull it along.
+The estimate of every source is drawn towards that of its language, the less the
+more documents it has.
 All steps are aggregations over one narrow table, so a source with a third of
 all documents is summed in parallel.
 """
@@ -34,8 +36,8 @@ CORE = 0.75
 CUTOFF = 55.0
 #: Median of the squared distance of six normal statistics, to which distances are scaled.
 MEDIAN = 5.348
-#: Sources with fewer documents are judged together, by language.
-MIN_DOCUMENTS = 200
+#: The language's estimate counts as much as so many documents of the source.
+PRIOR_DOCUMENTS = 20
 STEPS = 3
 
 
@@ -68,11 +70,11 @@ def _estimates(moments: DataFrame) -> DataFrame:
         def work(batch):
             centre = np.array(batch.column("centre").to_pylist(), float).reshape(-1, n)
             spread = np.nan_to_num(np.array(batch.column("spread").to_pylist(), float).reshape(-1, n, n))
-            yield {"grp": batch.column("grp"), "centre": centre.tolist(),
+            yield {"grp": batch.column("grp"), "centre": centre.tolist(), "spread": spread.reshape(-1, n * n).tolist(),
                    "precision": np.linalg.inv(spread + floor).reshape(-1, n * n).tolist()}
         return work
 
-    return map_batches(moments, start, "grp string, centre array<double>, precision array<double>")
+    return map_batches(moments, start, "grp string, centre array<double>, spread array<double>, precision array<double>")
 
 
 def _moments(rows: DataFrame) -> DataFrame:
@@ -92,13 +94,11 @@ def judge(stats: DataFrame) -> DataFrame:
     spark = stats.sparkSession
     rows = stats.withColumns({c: F.expr(formula) for c, (formula, _) in FEATURES.items()}).withColumn(
         "base_failed", F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words"))
-    sizes = stats.groupBy("lang", "source").count().select(
-        F.struct("lang", "source").alias("_key"),
-        F.when(F.col("count") >= MIN_DOCUMENTS, F.to_json(F.struct("lang", "source")))
-        .otherwise(F.to_json(F.struct("lang"))).alias("grp"))
-    rows = cut_lineage(spark, rows.withColumn("_key", F.struct("lang", "source")).join(sizes, "_key").drop("_key"),
-                       "quality-statistics")
-    usable = rows.where("NOT base_failed")
+    rows = cut_lineage(spark, rows.withColumns({
+        "grp": F.to_json(F.struct("lang", "source")), "pool": F.concat(F.lit("all of "), F.to_json(F.struct("lang")))}),
+        "quality-statistics")
+    good = rows.where("NOT base_failed")
+    usable = good.withColumn("grp", F.explode(F.array("grp", "pool")))
 
     middle = usable.groupBy("grp").agg(*(F.percentile_approx(c, 0.5, 1000).alias(c) for c in FEATURES))
     n = len(FEATURES)
@@ -110,8 +110,20 @@ def judge(stats: DataFrame) -> DataFrame:
         core = near.groupBy("grp").agg(F.percentile_approx("distance", CORE, 1000).alias("edge"))
         model = _estimates(_moments(near.join(core, "grp").where("distance <= edge")))
     model = cut_lineage(spark, model, "quality-estimates")
-    scale = usable.join(model, "grp").withColumn("distance", _distance()).groupBy("grp").agg(
-        F.greatest(F.percentile_approx("distance", 0.5, 1000) / MEDIAN, F.lit(1.0)).alias("scale"))
+    # How much a source's own estimate counts grows smoothly with its documents.
+    sources = good.groupBy("grp", "pool").agg((F.count("*") / (F.count("*") + PRIOR_DOCUMENTS)).alias("own"))
+    common = model.select(F.col("grp").alias("pool"), F.col("centre").alias("_centre"), F.col("spread").alias("_spread"))
+    drawn = lambda c: F.zip_with(c, "_" + c, lambda a, b: F.col("own") * a + (1 - F.col("own")) * b).alias(c)
+    both = cut_lineage(spark, sources.join(model, "grp").join(common, "pool").select("grp", "pool", "own", drawn("centre"), drawn("spread")),
+                       "quality-sources")
+    model = cut_lineage(spark, _estimates(both.select("grp", "centre", "spread")), "quality-estimates")
+    far = usable.withColumnRenamed("grp", "_of").withColumn("grp", F.to_json(F.struct("lang", "source"))).join(
+        model, "grp").withColumn("distance", _distance())
+    scales = cut_lineage(spark, far.groupBy("_of").agg(
+        F.greatest(F.percentile_approx("distance", 0.5, 1000) / MEDIAN, F.lit(1.0)).alias("scale")), "quality-scales")
+    scale = both.select("grp", "pool", "own").join(scales.withColumnRenamed("_of", "grp"), "grp").join(
+        scales.select(F.col("_of").alias("pool"), F.col("scale").alias("_scale")), "pool").select(
+        "grp", (F.col("own") * F.col("scale") + (1 - F.col("own")) * F.col("_scale")).alias("scale"))
     judged = rows.join(model.join(scale, "grp"), "grp", "left").withColumn("distance", _distance() / F.col("scale"))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CUTOFF)).select(
         *stats.columns, "base_failed", "distance", "kept")
