@@ -29,8 +29,11 @@ CONTEXT = 60
 
 #: Most labelled documents that the lexicon and the weights are learned from.
 SAMPLE = 20_000
-#: Beginnings of words that can be terms, in characters; most terms in a lexicon.
-SHORTEST, LONGEST, TERMS = 4, 8, 2_000
+#: Beginnings of words that can be terms, in characters.
+SHORTEST, LONGEST = 4, 8
+#: Toxic texts that must have a term, and the least likelihood ratio (G) of its
+#: counts: chance gives a term as much once in ten million.
+LEAST_TEXTS, LEAST_RATIO = 5, 28.0
 #: Shortest term in which one error is allowed.
 FUZZY = 5
 
@@ -144,7 +147,13 @@ def cited(text: str, start: int, end: int) -> bool:
 
 
 def learn_lexicon(labelled: DataFrame) -> list[str]:
-    """Terms that at least one in fifty toxic texts has and nearly no other text has."""
+    """Terms that toxic texts surely have more often than chance gives, and nearly no other text has.
+
+    How many toxic texts there are in all does not matter, so the terms of a
+    rare language or group are found as well. Copies of a text count once.
+    """
+    labelled = labelled.dropDuplicates(["label", "text"])
+
     def start():
         def work(batch):
             seen = {0: Counter(), 1: Counter()}
@@ -163,10 +172,12 @@ def learn_lexicon(labelled: DataFrame) -> list[str]:
         return []
     counts = map_batches(labelled, start, "label int, term string, n long").groupBy("term").agg(
         F.sum(F.col("n") * F.col("label")).alias("toxic"), F.sum(F.col("n") * (1 - F.col("label"))).alias("others"))
-    rows = counts.where((F.col("toxic") >= max(5, toxic / 50))
-                        & (F.col("others") * toxic * 50 <= F.col("toxic") * max(others, 1))).orderBy(
-        F.desc("toxic"), "term").limit(TERMS).collect()
-    found = {r.term: r.toxic for r in rows}
+    share = toxic / (toxic + others)
+    part = lambda n, share: F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / ((F.col("toxic") + F.col("others")) * share))).otherwise(0.0)
+    ratio = 2 * (part("toxic", share) + part("others", 1 - share))
+    found = {r.term for r in counts.where(
+        (F.col("toxic") >= LEAST_TEXTS) & (F.col("others") * toxic * 50 <= F.col("toxic") * max(others, 1))
+        & (ratio >= LEAST_RATIO)).select("term").collect()}
     # A longer term adds nothing to a beginning that is itself a term.
     return sorted(t for t in found if not any(t.removesuffix("$")[:n] in found for n in range(SHORTEST, len(t.removesuffix("$"))))
                   and not (t.endswith("$") and t[:-1] in found))
