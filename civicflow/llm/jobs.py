@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.llm import (bpe, fingerprints, jaccard_join, line_dedup, lm_scoring, packing, quality_classifier,
-                           quality_rules, secret_scan, toxicity)
+from civicflow.llm import (bpe, fingerprints, jaccard_join, language_id, line_dedup, lm_scoring, packing,
+                           periodic_runs, quality_classifier, quality_rules, secret_scan, source_divergence, toxicity)
 from civicflow.llm.common import documents, fold_column
 from civicflow.sources.tables import read_table
 
@@ -87,3 +87,30 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Possible credentials in every text, and which of them are real."""
     return secret_scan.scan(documents(spark, data_dir), secret_scan.train())
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every text, learned outside the held-out quarter."""
+    docs = read_table(spark, data_dir, "documents")
+    dictionaries = language_id.fit(docs.where(fold_column(4) != 2))
+    return language_id.identify(docs, dictionaries).select(
+        "doc_id", (fold_column(4) == 2).alias("held_out"), F.col("language").alias("lang_pred"),
+        F.col("margin").alias("score"), "accepted")
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """The passages of every text that repeat themselves: the longest, and digests of all and of the text without them."""
+    found = periodic_runs.collapse_runs(docs)
+    # Runs are in order of start and period, and the first of the longest wins.
+    longest = F.expr("get(filter(runs, r -> r.length = array_max(runs.length)), 0)")
+    listed = F.array_join(F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r.start, r.length, r.period)), "")
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.expr("1000 * longest.length DIV longest.period").alias("exponent_milli"),
+        digest(listed).alias("runs_sha256"), digest(F.col("text")).alias("collapsed_sha256"))
+
+
+def source_divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words each stands out."""
+    return source_divergence.audit(read_table(spark, data_dir, "documents"))
