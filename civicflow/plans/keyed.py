@@ -37,9 +37,9 @@ def keyed_store_query(spark: SparkSession, data_dir: str, pattern: str = "bus/Bu
 
 
 def _sql_match(pattern: str) -> str:
-    regex = K.pattern_regex(pattern).replace("'", "''")
-    return (f"(key IS NOT NULL AND regexp_full_match(key, '{K.VALID_KEY_REGEX[1:-1]}') "
-            f"AND regexp_full_match('/' || key, '{regex[1:-1]}'))")
+    whole = lambda regex: regex.removeprefix("^").removesuffix(r"\z").replace("'", "''")
+    return (f"(key IS NOT NULL AND regexp_full_match(key, '{whole(K.VALID_KEY_REGEX)}') "
+            f"AND regexp_full_match('/' || key, '{whole(K.pattern_regex(pattern))}'))")
 
 
 KEY_PATTERN_FILTER_SQL = f"SELECT seq, key, payload FROM key_samples WHERE {_sql_match('bus/*/location/**')}"
