@@ -10,6 +10,7 @@ each count occurs in the other source. Shares are whole billionths and all sums
 from __future__ import annotations
 
 from collections.abc import Iterable
+from urllib.parse import quote
 
 import numpy as np
 import pandas as pd
@@ -18,19 +19,32 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicflow.llm.common import map_batches
-from civicflow.llm.line_dedup import LOWER, UPPER
+from civicflow.llm.common import map_batches, texts_of
 from civicflow.session import cut_lineage
 
-#: What separates terms: ASCII characters other than letters.
-NO_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: ASCII letters as lower case, other ASCII characters as blanks; bytes of all other characters stay.
+TERM_BYTES = bytes(b if b > 127 or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
 ALL_TERMS = 2**31 - 1
 
 
-def terms_of(text: Column) -> Column:
-    """Runs of letters and non-ASCII characters, A-Z as a-z."""
-    lower = F.when(F.char_length(text) == F.octet_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-    return F.array_remove(F.split(lower, NO_TERM), "")
+def language_terms(docs: DataFrame) -> DataFrame:
+    """``lang``, ``source`` and ``terms``: the text's terms as ``language|term``, in order, joined by blanks.
+
+    Terms are runs of letters and non-ASCII characters, A-Z as a-z. The language is quoted,
+    so that it has no blank.
+    """
+    def start():
+        def name(text: str, lang: str) -> str:
+            words = text.encode().translate(TERM_BYTES).split()
+            mark = quote(lang, safe="").encode() + b"|"
+            return (mark + (b" " + mark).join(words)).decode() if words else ""
+
+        def work(batch: pa.RecordBatch) -> Iterable[dict]:
+            yield {"lang": batch["lang"], "source": batch["source"],
+                   "terms": list(map(name, texts_of(batch), batch["lang"].to_pylist()))}
+        return work
+
+    return map_batches(docs.select("lang", "source", "text"), start, "lang string, source string, terms string")
 
 
 def share(count: str, total: str) -> Column:
@@ -48,9 +62,8 @@ def term_counts(docs: DataFrame, min_documents: int) -> tuple[DataFrame, DataFra
     ``term_no`` stands for a term of one language. The vocabulary passes through the driver.
     """
     spark = docs.sparkSession
-    # Terms carry their language, so one vectorizer holds a vocabulary for each.
-    named = docs.select("lang", "source", F.transform(
-        terms_of(F.col("text")), lambda term: F.concat("lang", F.lit("\n"), term)).alias("terms"))
+    # Terms carry their language, so one vectorizer holds a vocabulary for each. Both its passes read the written terms.
+    named = cut_lineage(spark, language_terms(docs), "language-terms").where("terms <> ''").withColumn("terms", F.split("terms", " "))
     # An empty term in just enough rows, since a vocabulary must not be empty.
     filler = spark.range(min_documents).select(F.array(F.lit("")).alias("terms"))
     model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_documents), vocabSize=ALL_TERMS).fit(
@@ -59,7 +72,7 @@ def term_counts(docs: DataFrame, min_documents: int) -> tuple[DataFrame, DataFra
     counts = model.transform(named).select("lang", "source", F.explode(
         F.arrays_zip(vector["indices"].alias("term_no"), vector["values"].alias("n"))).alias("entry"))
     counts = counts.groupBy("lang", "source", "entry.term_no").agg(F.sum("entry.n").cast("long").alias("n"))
-    terms = pd.DataFrame({"term": [term.rpartition("\n")[2] for term in model.vocabulary]}).rename_axis("term_no").reset_index()
+    terms = pd.DataFrame({"term": [term.rpartition("|")[2] for term in model.vocabulary]}).rename_axis("term_no").reset_index()
     return cut_lineage(spark, counts, "term-counts"), cut_lineage(
         spark, spark.createDataFrame(terms, "term_no int, term string"), "terms")
 
@@ -119,7 +132,7 @@ def audit(docs: DataFrame, min_documents: int = 10, top_terms: int = 10) -> Data
         F.row_number().over(Window.partitionBy("lang").orderBy("source")).alias("no"),
         (F.coalesce("n", F.lit(0)) + 2 * F.col("terms")).alias("total")).withColumn("absent", share("0", "total"))
     sources = cut_lineage(docs.sparkSession, sources, "sources")
-    shares = counts.join(sources, ["lang", "source"]).withColumn("p", share("n", "total"))
+    shares = cut_lineage(docs.sparkSession, counts.join(sources, ["lang", "source"]).withColumn("p", share("n", "total")), "shares")
 
     other = sources.select("lang", F.col("no").alias("b"), F.col("absent").alias("other_absent"))
     neither = sources.withColumnRenamed("no", "a").join(other, "lang").where("a <> b").select(
