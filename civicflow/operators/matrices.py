@@ -1,11 +1,6 @@
 """Distributed dense-matrix operators over row tables ``(row_id, values)``.
 
-- ``thin_svd``: singular values and right singular vectors of a tall matrix.
-  Each partition sums the Gram matrix of its rows; the partial sums are added
-  by an ordinary aggregation, so only an n x n matrix (n = number of columns)
-  ever reaches the driver. A second pass forms the Gram matrix of A V and
-  re-diagonalises it, which restores accuracy for small singular values (the
-  one-pass Gram method loses half the digits there).
+- singular values and right singular vectors come from ``operators.factors``.
 - ``project_rows``: each row times V_k V_k^T, i.e. the row of the best rank-k
   approximation, with the small V broadcast in the task closure.
 - ``multiply``: A x B with B broadcast when its checked size allows, else B is
@@ -41,47 +36,6 @@ def _matrix(batch: pa.RecordBatch, width: int) -> np.ndarray:
     return flat.reshape(len(col), width)
 
 
-def _gram(rows: DataFrame, width: int, basis: np.ndarray | None) -> np.ndarray:
-    """sum over rows of (a B)^T (a B), B = basis (identity if None), added across partitions."""
-    out_schema = T.StructType([T.StructField("g", T.ArrayType(T.DoubleType()))])
-    dim = width if basis is None else basis.shape[1]
-
-    def run(batches):
-        acc = np.zeros((dim, dim))
-        for batch in batches:
-            if batch.num_rows:
-                a = _matrix(batch, width)
-                if basis is not None:
-                    a = a @ basis
-                acc += a.T @ a
-        yield pa.RecordBatch.from_pydict({"g": [acc.ravel().tolist()]},
-                                         schema=pa.schema([("g", pa.list_(pa.float64()))]))
-
-    ship_package(rows.sparkSession)
-    partial = rows.select("values").mapInArrow(run, out_schema)
-    summed = (partial.select(F.posexplode("g").alias("pos", "x"))
-              .groupBy("pos").agg(F.sum("x").alias("x")).collect())
-    g = np.zeros(dim * dim)
-    for r in summed:
-        g[r["pos"]] = r["x"]
-    return g.reshape(dim, dim)
-
-
-def thin_svd(rows: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """(s descending, V with the right singular vectors as columns) of the row matrix."""
-    g1 = _gram(rows, width, None)
-    _, v1 = np.linalg.eigh((g1 + g1.T) / 2)
-    g2 = _gram(rows, width, v1)
-    lam, w = np.linalg.eigh((g2 + g2.T) / 2)
-    order = np.argsort(lam)[::-1]
-    s = np.sqrt(np.clip(lam[order], 0.0, None))
-    v = v1 @ w[:, order]
-    # A fixed sign: the largest-magnitude entry of each vector is positive.
-    flip = np.sign(v[np.argmax(np.abs(v), axis=0), np.arange(v.shape[1])])
-    flip[flip == 0] = 1.0
-    return s, v * flip
-
-
 def _map_rows(rows: DataFrame, width: int, out_width: int, fn) -> DataFrame:
     """Apply ``fn`` (n x width -> n x out_width) to Arrow batches of rows."""
     schema = T.StructType([T.StructField("row_id", T.LongType()),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from civicflow.operators import matrices as mx
 from civicflow.operators import runs
+from civicflow.operators.factors import thin_svd
 from civicflow.session import new_work_dir
 from civicflow.sources.tables import read_table
 
@@ -31,7 +32,7 @@ def factorize_tall_matrix(spark: SparkSession, data_dir: str, k: int = WIDTH,
     vectors are written per row_id as a side table."""
     k = _check_k(k)
     a = tall_matrix(spark, data_dir)
-    s, v = mx.thin_svd(a, WIDTH)
+    s, v = thin_svd(a, WIDTH)
     mx.left_vectors(a, WIDTH, s, v, k).withColumnRenamed("values", "u").write.mode("overwrite").parquet(
         u_dir or new_work_dir(spark, "factorize_tall_matrix") + "/u")
     rows = [(i, float(s[i]), [float(x) for x in v[:, i]]) for i in range(k)]
@@ -41,7 +42,7 @@ def factorize_tall_matrix(spark: SparkSession, data_dir: str, k: int = WIDTH,
 def reconstruct_tall_matrix(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     k = _check_k(k)
     a = tall_matrix(spark, data_dir)
-    _, v = mx.thin_svd(a, WIDTH)
+    _, v = thin_svd(a, WIDTH)
     return mx.project_rows(a, WIDTH, v, k)
 
 

@@ -6,6 +6,7 @@ import numpy as np
 
 from civicflow.operators import matrices as mx
 from civicflow.operators import runs
+from civicflow.operators.factors import thin_svd
 
 
 def rows_df(spark, a):
@@ -24,7 +25,7 @@ def test_multiply_worked_example(spark):
 def test_thin_svd_matches_numpy_even_when_rank_deficient(spark):
     rng = np.random.default_rng(1)
     for a in (rng.random((300, 12)), rng.random((7, 12))):
-        s, v = mx.thin_svd(rows_df(spark, a), 12)
+        s, v = thin_svd(rows_df(spark, a), 12)
         ref = np.linalg.svd(a, compute_uv=False)
         k = min(a.shape)
         assert np.allclose(s[:k], ref, rtol=1e-9)
