@@ -15,6 +15,9 @@ from civicflow.sources.air_json import READING_COLUMNS, parse_air_messages, pars
 from civicflow.sources.framed import split_frames
 from civicflow.sources.tables import distinct_messages, read_table
 
+# Store of air data and the keys it holds.
+AIR_STORE = {"air": "environment/air_quality/**"}
+
 
 def air_readings(spark: SparkSession, data_dir: str, keep_raw: bool = False):
     """(readings, rejects) of the air topic, one row per message offset.
@@ -93,8 +96,7 @@ def publish_air_samples(spark: SparkSession, data_dir: str, store_dir: str | Non
     samples = cut_lineage(spark, readings.select(
         "seq", K.air_reading_key(F.col("location"), F.col("value")).alias("key"), F.col("value").alias("payload")),
         "air_samples")
-    keyed.write_store(keyed.latest_per_key(samples.withColumn("store", F.lit("air"))),
-                      store_dir or new_work_dir(spark, "publish_air_samples"))
+    keyed.merge_samples(spark, store_dir or new_work_dir(spark, "publish_air_samples"), samples, AIR_STORE)
     return samples
 
 
@@ -149,9 +151,8 @@ def keyed_air_processing(spark: SparkSession, data_dir: str) -> DataFrame:
     out = cut_lineage(spark, out, "keyed_air")
     work = new_work_dir(spark, "keyed_air_processing")
     payload = F.to_json(F.struct("location", "timestamp", "airquality_index", "restricted", "message"))
-    stored = out.filter(F.col("out_key").isNotNull()).select(
-        F.lit("air").alias("store"), F.col("out_key").alias("key"), payload.alias("payload"), "seq")
-    keyed.write_store(keyed.latest_per_key(stored), work + "/store")
+    keyed.merge_samples(spark, work + "/store", out.select("seq", F.col("out_key").alias("key"), payload.alias("payload")),
+                        AIR_STORE)
     sinks.write_rejects(rejects, work + "/rejects")
     return out
 

@@ -17,8 +17,11 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
 
 
 def write_lines(df: DataFrame, line: F.Column, path: str) -> None:
-    """Publish one text line per row (a folder standing in for a topic)."""
-    df.select(line.alias("value")).write.mode("append").text(path)
+    """Publish one text line per row (a folder standing in for a topic).
+
+    Line breaks become blanks: JSON has them only between its parts, where they mean the same.
+    """
+    df.select(F.translate(line, "\r\n", "  ").alias("value")).write.mode("append").text(path)
 
 
 def write_json_lines(df: DataFrame, path: str, mode: str = "append") -> None:

@@ -41,24 +41,31 @@ READING_SCHEMA = T.StructType(
 STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
-def strict_json(value: Column, schema: T.StructType | str) -> Column:
-    """``value`` as ``schema``; null unless the text is exactly one JSON value.
+def is_one_json_value(value: Column) -> Column:
+    """The text is exactly one JSON value.
 
-    ``from_json`` stops after the first value, so text behind it is found by
-    reading the whole as the only element of an array.
+    ``from_json`` stops after the first value. What follows it shows when the text is read as the
+    only element of an array, or, if it starts by closing that array, as the first of two.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
-    return F.when(alone, F.from_json(value, schema, STRICT_JSON))
+    elements = lambda end: F.json_array_length(F.concat(F.lit("["), value, F.lit(end)))
+    return F.coalesce((elements("]") == 1) & (elements(",0]") == 2), F.lit(False))
+
+
+def strict_json(value: Column, schema: T.StructType | str) -> Column:
+    """``value`` as ``schema``; null unless the text is exactly one JSON value."""
+    return F.when(is_one_json_value(value), F.from_json(value, schema, STRICT_JSON))
 
 
 def parse_air_payload(value: Column) -> Column:
-    """Struct of the typed reading plus ``_valid``; not-JSON text gives all nulls."""
-    j = strict_json(value, PAYLOAD_SCHEMA)
+    """Struct of the typed reading plus ``_valid``; other columns mean something only where that is true."""
+    # Parsing first and testing only what parsed well keeps the parser out of a condition, where it would run per field.
+    j = F.from_json(value, PAYLOAD_SCHEMA, STRICT_JSON)
     loc = j.getField("location")
     loc_is_string = F.coalesce(F.schema_of_variant(loc) == F.lit("STRING"), F.lit(False))
     valid = loc_is_string
     for name in REQUIRED_NUMBERS:
         valid = valid & j.getField(name).isNotNull()
+    valid = valid & is_one_json_value(value)
     fields = [F.when(loc_is_string, F.variant_get(loc, "$", "string")).alias("location")]
     fields += [j.getField(n).alias(n) for n in REQUIRED_NUMBERS + OPTIONAL_NUMBERS]
     fields += [j.getField("ClosedDown").alias("closed_down"), valid.alias("_valid")]
