@@ -84,6 +84,11 @@ def run_output_mismatch(spark: SparkSession, data_dir: str, run_a: str = "cpu",
     return runs.mismatch(run_outputs(spark, data_dir), run_a, run_b)
 
 
+def run_difference_ranges(spark: SparkSession, data_dir: str, run_a: str = "cpu", run_b: str = "gpu") -> DataFrame:
+    """Where two runs differ, to find the faulty block of a computation."""
+    return runs.difference_ranges(run_outputs(spark, data_dir), run_a, run_b)
+
+
 # Reference SQL (DuckDB), used by the tests.
 
 VECTOR_SUM_SQL = """SELECT run, CAST(sum(value) AS BIGINT) AS total, count(value) AS elements FROM run_outputs GROUP BY run"""
@@ -99,3 +104,9 @@ RUN_MISMATCH_SQL = f"""SELECT CAST(coalesce(sum(abs(a - b)) FILTER (WHERE a IS N
        coalesce(sum(abs(a - b)) FILTER (WHERE a IS NOT NULL AND b IS NOT NULL), 0) = 0
          AND count(*) FILTER (WHERE a IS NULL OR b IS NULL) = 0 AS equal
 FROM ({_ALIGNED_SQL})"""
+
+RUN_DIFFERENCE_RANGES_SQL = """WITH i AS (SELECT idx, max(value) FILTER (WHERE run = 'cpu') AS a, max(value) FILTER (WHERE run = 'gpu') AS b
+  FROM run_outputs WHERE run IN ('cpu', 'gpu') GROUP BY idx),
+d AS (SELECT idx, abs(a - b) AS error, idx - row_number() OVER (ORDER BY idx) AS stretch FROM i WHERE a IS NULL OR b IS NULL OR a <> b)
+SELECT min(idx) AS first_idx, max(idx) AS last_idx, count(*) AS elements, count(*) - count(error) AS unmatched,
+       CAST(coalesce(sum(error), 0) AS BIGINT) AS total_abs_error FROM d GROUP BY stretch"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from civicflow.operators import matrices as mx
 from civicflow.operators import runs
@@ -54,3 +55,23 @@ def test_run_checks_against_brute_force(spark):
     assert (empty["total_abs_error"], empty["unmatched"], empty["equal"]) == (0, 0, True)
     ones = spark.range(1 << 20).selectExpr("id AS idx", "'cpu' AS run", "1L AS value")
     assert runs.vector_sums(ones).first()["total"] == 1_048_576
+
+
+def test_stretches_of_differences_across_ranges_and_chunks(spark):
+    changed = {3, 4, 5, 6, 7, 8, 20, 22, 23, 39}  # made-up faults; ranges of 4 indexes, chunks of 3 rows
+    rows = [(i, run, 7 + (run == "gpu" and i in changed)) for i in range(-5, 40) for run in ("cpu", "gpu", "other") if (i, run) != (21, "gpu")]
+    rows += [(100, "cpu", None), (100, "gpu", None), rows[0], rows[9]]
+    df = spark.createDataFrame(rows, "idx long, run string, value long").repartition(3)
+    got = sorted(tuple(r) for r in runs.difference_ranges(df, size=4, chunk_rows=3).collect())
+    assert got == [(3, 8, 6, 0, 6), (20, 23, 4, 1, 3), (39, 39, 1, 0, 1), (100, 100, 1, 1, 0)]
+    assert sorted(tuple(r) for r in runs.difference_ranges(df, "gpu", "cpu", 4).collect()) == got
+
+
+def test_equal_runs_are_settled_by_their_digests(spark):
+    same = spark.range(100_000).selectExpr("id AS idx", "id % 7 AS value").crossJoin(
+        spark.createDataFrame([("cpu",), ("gpu",)], "run string"))
+    assert runs.differing_ranges(same, "cpu", "gpu", 1000).count() == runs.difference_ranges(same, size=1000).count() == 0
+    value = F.when((F.col("idx") == 54_321) & (F.col("run") == "gpu"), 99).otherwise(F.col("value"))
+    one = same.withColumn("value", value)
+    assert [r[0] for r in runs.differing_ranges(one, "cpu", "gpu", 1000).collect()] == [54]
+    assert [tuple(r)[:3] for r in runs.difference_ranges(one, size=1000).collect()] == [(54_321, 54_321, 1)]
