@@ -8,11 +8,17 @@ The fleet clock of the shared variant is the largest of those timestamps.
 
 Each micro-batch then writes, under its batch id: every message's score (the
 score log), the new state, the service events as keyed BusData messages, the
-open score stretch of every bus, the running count of valid messages and,
-when that count passes a multiple of ``snapshot_every``, a new history
-snapshot as of that message. Outputs are replaced, not appended, when a
-micro-batch is retried, and every read of earlier state names batch ids below
-the current one, so a retried or restarted micro-batch gives the same result.
+open score stretch of every bus, a checkpoint and, when the number of valid
+messages passes a multiple of ``snapshot_every``, a new history snapshot as of
+that message. Outputs are replaced, not appended, when a micro-batch is
+retried, and every read of earlier state names batch ids below the current
+one, so a retried or restarted micro-batch gives the same result.
+
+Messages may come late, after others that arrived behind them were scored. Such
+a micro-batch goes back to the last checkpoint before its earliest message and
+scores everything since then again, in arrival order. The newest score of a
+message counts. Services that only now appear are published as events, those
+that were none after all under ``withdrawn``.
 """
 
 from __future__ import annotations
@@ -24,14 +30,19 @@ from civicflow.functions import service as S
 from civicflow.operators import bus as bus_ops
 from civicflow.operators import scan
 from civicflow.operators import service as svc
+from civicflow.session import cut_lineage
 from civicflow.sources import bus_protobuf
 from civicflow.streaming.common import dedup_stream, latest_batch, read_batches, write_batch
 
 INPUT_COLUMNS = ["seq", "bus_id", "received_at", "timestamp", "engine_temperature", "driving_speed"]
-SCORE_LOG_COLUMNS = ["seq", "bus_id", "received_at", "timestamp", "gap_us", "seconds_since_service",
-                     "service_probability", "reset", "ts_us", "sec_us"]
+SCORE_LOG_COLUMNS = [*INPUT_COLUMNS, "gap_us", "seconds_since_service", "service_probability", "reset", "ts_us", "sec_us"]
 STRETCH_COLUMNS = ["bus_id", "received_at", "seq", "timestamp", "service_probability", "reset"]
 
+# A point of the stream to go back to: all valid messages up to ``last`` in arrival order, ``n`` in number, had come.
+CHECKPOINT = "batch_id long, n long, last struct<received_at: timestamp, seq: long>"
+# So many of the latest checkpoints are all kept, and of older ones every so many-th.
+DENSE_CHECKPOINTS = 100
+
 
 def open_stretch(rows: DataFrame) -> DataFrame:
     """Per bus, its last reset row (if any) and every row after it.
@@ -55,48 +66,73 @@ def start_tracking(stream: DataFrame, out_root: str, checkpoint: str, clock: str
                    threshold: float | None = None, snapshot_every: int = 100, trigger: dict | None = None,
                    horizon_seconds: float = S.HORIZON_SECONDS, chunk_rows: int = scan.DEFAULT_CHUNK_ROWS):
     """Run service tracking; outputs under ``out_root`` (scores, state, events,
-    stretch, count, snapshot), one folder per micro-batch id."""
+    withdrawn, stretch, checkpoints, snapshot), one folder per micro-batch id."""
     spark = stream.sparkSession
     if threshold is None:
         threshold = S.PER_BUS_THRESHOLD if clock == "per_bus" else S.SHARED_THRESHOLD
     valid = bus_ops.valid_readings(dedup_stream(stream)).select(*INPUT_COLUMNS)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        previous = latest_batch(spark, f"{out_root}/state", batch_id)
-        scored = svc.score(spark, batch, clock, threshold, horizon_seconds, chunk_rows=chunk_rows,
-                           state=previous, keep_micros=True)
+        rows = cut_lineage(spark, batch, "tracked")
+        first, last, new = rows.agg(F.min(F.struct(*svc.ORDER)), F.max(F.struct(*svc.ORDER)), F.count("*")).first()
+        if not new:
+            return
+        saved = latest_batch(spark, f"{out_root}/checkpoints", batch_id)
+        checkpoints = [] if saved is None else sorted(saved.collect(), key=lambda c: c.batch_id)
+        n = new + (checkpoints[-1].n if checkpoints else 0)
+        cut = n // snapshot_every * snapshot_every
+        late = bool(checkpoints) and first < checkpoints[-1].last
+        if late:
+            last = max(last, checkpoints[-1].last)
+            checkpoints = [c for c in checkpoints if c.last < first and c.n <= cut]
+        base = checkpoints[-1] if checkpoints else None
+        at_base = lambda kind: spark.read.parquet(f"{out_root}/{kind}/batch_id={base.batch_id}") if base else None
+        before = base.n if base else 0
+
+        known = None
+        if late:
+            known = newest_scores(read_batches(spark, f"{out_root}/scores", before=batch_id).filter(
+                F.col("batch_id") > (base.batch_id if base else -1)))
+            rows = rows.unionByName(known.select(*INPUT_COLUMNS))
+        scored = svc.score(spark, rows, clock, threshold, horizon_seconds, chunk_rows=chunk_rows,
+                           state=at_base("state"), keep_micros=True)
         write_batch(scored.select(*SCORE_LOG_COLUMNS), f"{out_root}/scores", batch_id)
         scored = spark.read.parquet(f"{out_root}/scores/batch_id={batch_id}")
-        write_batch(svc.carried_state(scored, previous), f"{out_root}/state", batch_id)
+        write_batch(svc.carried_state(scored, at_base("state")), f"{out_root}/state", batch_id)
         events = scored.filter("reset").select("bus_id", "seq", "timestamp")
+        if late:
+            published = known.filter("reset").select("bus_id", "seq", "timestamp")
+            write_batch(bus_protobuf.encode_events(published.join(events, "seq", "left_anti")), f"{out_root}/withdrawn", batch_id)
+            events = events.join(published, "seq", "left_anti")
         write_batch(bus_protobuf.encode_events(events), f"{out_root}/events", batch_id)
 
-        prev_count = latest_batch(spark, f"{out_root}/count", batch_id)
-        before = prev_count.first()["n"] if prev_count is not None else 0
-        n = scored.count()
-        write_batch(spark.createDataFrame([(before + n,)], "n long"), f"{out_root}/count", batch_id)
-        prev_stretch = latest_batch(spark, f"{out_root}/stretch", batch_id)
-        new_rows = scored.select(*STRETCH_COLUMNS)
-        cut = (before + n) // snapshot_every * snapshot_every
-        if cut > before:
+        stretch, new_rows = at_base("stretch"), scored.select(*STRETCH_COLUMNS)
+        together = lambda part: part if stretch is None else stretch.select(*STRETCH_COLUMNS).unionByName(part)
+        if cut > before or late and cut:
             upto = new_rows
-            if cut < before + n:
-                ranked = scan.positions(new_rows, svc.ORDER, chunk_rows)
-                upto = ranked.filter(F.col("_pos") <= F.lit(cut - before)).drop("_pos")
-            base = upto if prev_stretch is None else prev_stretch.select(*STRETCH_COLUMNS).unionByName(upto)
-            write_batch(_snapshot(base), f"{out_root}/snapshot", batch_id, fmt="json")
-        base = new_rows if prev_stretch is None else prev_stretch.select(*STRETCH_COLUMNS).unionByName(new_rows)
-        write_batch(open_stretch(base), f"{out_root}/stretch", batch_id)
+            if cut < n:
+                upto = scan.positions(new_rows, svc.ORDER, chunk_rows).filter(F.col("_pos") <= F.lit(cut - before)).drop("_pos")
+            write_batch(_snapshot(together(upto)), f"{out_root}/snapshot", batch_id, fmt="json")
+        write_batch(open_stretch(together(new_rows)), f"{out_root}/stretch", batch_id)
+        checkpoints = [c for i, c in enumerate(reversed(checkpoints)) if i < DENSE_CHECKPOINTS or c.batch_id % DENSE_CHECKPOINTS == 0]
+        write_batch(spark.createDataFrame([*checkpoints, (batch_id, n, last)], CHECKPOINT).coalesce(1), f"{out_root}/checkpoints", batch_id)
 
     return (valid.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+def newest_scores(log: DataFrame) -> DataFrame:
+    """Of every message the score that counts: that of the last micro-batch which scored it."""
+    columns = [c for c in log.columns if c not in ("seq", "batch_id")]
+    return log.groupBy("seq").agg(F.max_by(F.struct(*columns), "batch_id").alias("_last")).select("seq", "_last.*")
+
+
 def tracking_events(spark: SparkSession, out_root: str) -> DataFrame:
     scores = read_batches(spark, f"{out_root}/scores")
     if scores is None:
         return spark.createDataFrame([], "bus_id string, seq long, timestamp double")
-    return scores.filter("reset").select("bus_id", "seq", "timestamp")
+    return newest_scores(scores.select("seq", "bus_id", "timestamp", "reset", "batch_id")).filter("reset").select(
+        "bus_id", "seq", "timestamp")
 
 
 def latest_snapshot(spark: SparkSession, out_root: str) -> DataFrame | None:

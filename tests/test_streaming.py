@@ -80,6 +80,30 @@ def test_shared_clock_snapshot_reflects_first_multiple_of_hundred(spark, sf, tmp
     assert events == {r["seq"] for r in scored.filter("reset").select("seq").collect()}
 
 
+@pytest.mark.parametrize("clock", ["per_bus", "shared"])
+def test_messages_that_come_in_reverse_are_scored_in_arrival_order(spark, sf, tmp_path, clock):
+    from civicflow.plans.service import first_messages, histories
+    paths, schema = split_by_arrival(spark, sf, "bus_readings", str(tmp_path / "parts"))
+    src, out, chk = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "chk")
+    os.makedirs(src)
+    order = [1, 3, 2, 0]  # on time, ahead, late by one file, late by all
+    for upto in (2, PARTS):
+        feed(src, [paths[i] for i in order], upto)
+        now = sorted(os.listdir(src), key=lambda name: order.index(int(name[5])))
+        for age, name in enumerate(now):
+            os.utime(os.path.join(src, name), (1e9 + age, 1e9 + age))
+        run_to_end(svc_stream.start_tracking(stream_folder(spark, src, schema, 1), out, chk, clock))
+    scored = svc.score(spark, bus_plans.valid_bus_messages(spark, sf), clock).cache()
+    resets = {r["seq"] for r in scored.filter("reset").select("seq").collect()}
+    assert {r["seq"] for r in svc_stream.tracking_events(spark, out).collect()} == resets
+    n = scored.count()
+    snap = {r["bus_id"]: r["history"] for r in svc_stream.latest_snapshot(spark, out).collect()}
+    assert snap == {r["bus_id"]: r["history"] for r in histories(first_messages(scored, n // 100 * 100)).collect()}
+    # What was published, less what was withdrawn, is every service once.
+    sent, withdrawn = (spark.read.parquet(f"{out}/{kind}").count() for kind in ("events", "withdrawn"))
+    assert sent - withdrawn == len(resets) and spark.read.parquet(out + "/checkpoints").count() > 0
+
+
 def test_air_streams_are_exactly_once_across_restart(spark, sf, tmp_path):
     paths, schema = split_by_arrival(spark, sf, "air_messages", str(tmp_path / "parts"))
     src = str(tmp_path / "src")
