@@ -19,7 +19,7 @@ from civicflow.streaming import service as svc_stream
 from civicflow.streaming import topics
 from civicflow.streaming.common import run_to_end
 
-FLEET_TRIGGER = {"processingTime": "20 seconds"}
+TO_THE_END = {"availableNow": True}
 
 
 def air_quality_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def air_quality_broker_processor(spark: SparkSession, data_dir: str) -> DataFram
     work = new_work_dir(spark, "air_quality_broker_processor")
     run_to_end(air_stream.start_broker_processor(stream_table(spark, data_dir, "air_messages"),
                                                  work + "/out", work + "/checkpoint"))
-    return spark.read.parquet(work + "/out/topic").drop("batch_id")
+    return air_stream.read_broker_topic(spark, work + "/out")
 
 
 def air_quality_archive_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def bus_service_tracking_shared_clock(spark: SparkSession, data_dir: str) -> Dat
 def passenger_statistics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "passenger_statistics_stream")
     for q in pax_stream.start_statistics(stream_table(spark, data_dir, "bus_readings"),
-                                         work + "/out", work + "/checkpoint"):
+                                         work + "/out", work + "/checkpoint", TO_THE_END):
         run_to_end(q)
     stats = pax_stream.current_statistics(spark, work + "/out")
     if stats is None:
@@ -79,12 +79,12 @@ def passenger_statistics_stream(spark: SparkSession, data_dir: str) -> DataFrame
 def fleet_average_emitter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the fleet-average stream and return its last emission.
 
-    In service the trigger is ``FLEET_TRIGGER`` (every 20 seconds); here the
-    stream runs until the table is exhausted.
+    In service an average is published every 20 seconds; here the stream runs
+    until the table is exhausted.
     """
     work = new_work_dir(spark, "fleet_average_emitter")
     for q in pax_stream.start_statistics(stream_table(spark, data_dir, "bus_readings"),
-                                         work + "/out", work + "/checkpoint"):
+                                         work + "/out", work + "/checkpoint", TO_THE_END):
         run_to_end(q)
     avg = pax_stream.last_fleet_average(spark, work + "/out")
     if avg is None:
@@ -127,6 +127,12 @@ def live_map_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.map_contents(spark, work + "/feed")
 
 
+def live_position_feed(spark: SparkSession, data_dir: str, connected_at: str = "2025-03-17 00:00:00Z") -> DataFrame:
+    """What a web client that connects at ``connected_at`` has been sent in the end."""
+    work = new_work_dir(spark, "live_position_feed")
+    run_to_end(topics.start_position_feed(stream_table(spark, data_dir, "station_positions"), connected_at,
+                                          work + "/feed", work + "/checkpoint"))
+    return spark.read.parquet(work + "/feed")
 
 
 # Reference SQL (DuckDB) for the final results of the streams, used by the tests.

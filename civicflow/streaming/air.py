@@ -10,6 +10,8 @@ from civicflow.operators import air as air_ops
 from civicflow.sources.air_json import READING_COLUMNS, READING_SCHEMA, parse_air_payload
 from civicflow.streaming.common import dedup_stream, read_batches, write_batch
 
+BROKER_MESSAGE = ("seq long, kind string, location string, timestamp double, airquality_index double, "
+                  "restricted boolean, message string")
 ARCHIVE_COLUMNS = ["seq", *READING_COLUMNS]
 
 
@@ -61,7 +63,7 @@ def start_broker_processor(stream: DataFrame, out_root: str, checkpoint: str, tr
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         out = air_ops.broker_outputs(_readings(batch))
-        write_batch(out, f"{out_root}/topic", batch_id)
+        write_batch(out, f"{out_root}/topic", batch_id, fmt="json", ignoreNullFields="false")
         write_batch(batch.filter(~F.col("_p._valid")).select("seq", "value"), f"{out_root}/rejects", batch_id)
         batch.unpersist()
 
@@ -69,6 +71,11 @@ def start_broker_processor(stream: DataFrame, out_root: str, checkpoint: str, tr
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+def read_broker_topic(spark: SparkSession, out_root: str) -> DataFrame:
+    """The JSON messages that the broker processor published."""
+    return spark.read.schema(BROKER_MESSAGE).json(f"{out_root}/topic").select(*(c.split()[0] for c in BROKER_MESSAGE.split(", ")))
+
+
 def start_csv_archive(stream: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None):
     """Append each valid reading once to CSV files with a header (exactly-once file sink)."""
     readings = _readings(parse_stream(stream)).select(*ARCHIVE_COLUMNS)

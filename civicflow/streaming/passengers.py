@@ -28,6 +28,10 @@ STATS_SCHEMA = T.StructType([
 LAST = 1 << 62
 
 
+# How often the fleet average is published while messages arrive.
+FLEET_TRIGGER = {"processingTime": "20 seconds"}
+
+
 def update_statistics(batch: DataFrame, previous: DataFrame | None,
                       chunk_rows: int = scan.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Per-bus statistics after ``batch`` (valid messages), continuing from
@@ -59,9 +63,12 @@ def update_statistics(batch: DataFrame, previous: DataFrame | None,
                          "max_running_total")
 
 
-def start_statistics(stream: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None,
+def start_statistics(stream: DataFrame, out_root: str, checkpoint: str, trigger: dict = FLEET_TRIGGER,
                      chunk_rows: int = scan.DEFAULT_CHUNK_ROWS):
-    """Per-bus statistics, crowding alerts and fleet averages under ``out_root``."""
+    """Per-bus statistics, crowding alerts and fleet averages under ``out_root``.
+
+    Each trigger that brings messages publishes one fleet average, one without publishes none.
+    """
     spark = stream.sparkSession
     valid = bus_ops.valid_readings(dedup_stream(stream))
     tagged = valid.select("seq", "bus_id", "received_at", "timestamp", "people_in_bus", "bus_capacity")
@@ -79,9 +86,9 @@ def start_statistics(stream: DataFrame, out_root: str, checkpoint: str, trigger:
     alerts_query = (bus_ops.high_density_alerts(tagged).writeStream.format("parquet")
                     .option("path", f"{out_root}/high_density_alerts")
                     .option("checkpointLocation", checkpoint + "/alerts")
-                    .trigger(**(trigger or {"availableNow": True})).start())
+                    .trigger(**trigger).start())
     stats_query = (tagged.writeStream.foreachBatch(stats_sink).option("checkpointLocation", checkpoint + "/stats")
-                   .trigger(**(trigger or {"availableNow": True})).start())
+                   .trigger(**trigger).start())
     return stats_query, alerts_query
 
 

@@ -9,8 +9,8 @@ The fleet clock of the shared variant is the largest of those timestamps.
 Each micro-batch then writes, under its batch id: every message's score (the
 score log), the new state, the service events as keyed BusData messages, the
 open score stretch of every bus, a checkpoint and, when the number of valid
-messages passes a multiple of ``snapshot_every``, a new history snapshot as of
-that message. Outputs are replaced, not appended, when a micro-batch is
+messages passes a multiple of ``snapshot_every``, replaces the history snapshot by
+that as of this message. Outputs are replaced, not appended, when a micro-batch is
 retried, and every read of earlier state names batch ids below the current
 one, so a retried or restarted micro-batch gives the same result.
 
@@ -32,12 +32,15 @@ from civicflow.operators import scan
 from civicflow.operators import service as svc
 from civicflow.session import cut_lineage
 from civicflow.sources import bus_protobuf
+from civicflow.storage import names_in, replace_table_file
 from civicflow.streaming.common import dedup_stream, latest_batch, read_batches, write_batch
 
 INPUT_COLUMNS = ["seq", "bus_id", "received_at", "timestamp", "engine_temperature", "driving_speed"]
 SCORE_LOG_COLUMNS = [*INPUT_COLUMNS, "gap_us", "seconds_since_service", "service_probability", "reset", "ts_us", "sec_us"]
 STRETCH_COLUMNS = ["bus_id", "received_at", "seq", "timestamp", "service_probability", "reset"]
 
+# The one file with every bus's history, replaced each time.
+SNAPSHOT = "histories.parquet"
 # A point of the stream to go back to: all valid messages up to ``last`` in arrival order, ``n`` in number, had come.
 CHECKPOINT = "batch_id long, n long, last struct<received_at: timestamp, seq: long>"
 # So many of the latest checkpoints are all kept, and of older ones every so many-th.
@@ -66,7 +69,7 @@ def start_tracking(stream: DataFrame, out_root: str, checkpoint: str, clock: str
                    threshold: float | None = None, snapshot_every: int = 100, trigger: dict | None = None,
                    horizon_seconds: float = S.HORIZON_SECONDS, chunk_rows: int = scan.DEFAULT_CHUNK_ROWS):
     """Run service tracking; outputs under ``out_root`` (scores, state, events,
-    withdrawn, stretch, checkpoints, snapshot), one folder per micro-batch id."""
+    withdrawn, stretch, checkpoints), one folder per micro-batch id, and the snapshot file."""
     spark = stream.sparkSession
     if threshold is None:
         threshold = S.PER_BUS_THRESHOLD if clock == "per_bus" else S.SHARED_THRESHOLD
@@ -112,7 +115,7 @@ def start_tracking(stream: DataFrame, out_root: str, checkpoint: str, clock: str
             upto = new_rows
             if cut < n:
                 upto = scan.positions(new_rows, svc.ORDER, chunk_rows).filter(F.col("_pos") <= F.lit(cut - before)).drop("_pos")
-            write_batch(_snapshot(together(upto)), f"{out_root}/snapshot", batch_id, fmt="json")
+            replace_table_file(_snapshot(together(upto)), f"{out_root}/{SNAPSHOT}")
         write_batch(open_stretch(together(new_rows)), f"{out_root}/stretch", batch_id)
         checkpoints = [c for i, c in enumerate(reversed(checkpoints)) if i < DENSE_CHECKPOINTS or c.batch_id % DENSE_CHECKPOINTS == 0]
         write_batch(spark.createDataFrame([*checkpoints, (batch_id, n, last)], CHECKPOINT).coalesce(1), f"{out_root}/checkpoints", batch_id)
@@ -136,6 +139,5 @@ def tracking_events(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, out_root: str) -> DataFrame | None:
-    """The newest history snapshot, or None if none was written yet."""
-    schema = "bus_id string, history array<struct<timestamp:double,probability:double>>"
-    return latest_batch(spark, f"{out_root}/snapshot", 1 << 62, fmt="json", schema=schema)
+    """The history snapshot, or None if none was written yet."""
+    return spark.read.parquet(f"{out_root}/{SNAPSHOT}") if SNAPSHOT in names_in(spark, out_root) else None

@@ -38,6 +38,19 @@ def start_map_feed(stream: DataFrame, feed: str, checkpoint: str, trigger: dict
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+def start_position_feed(stream: DataFrame, connected_at: str, feed: str, checkpoint: str, trigger: dict | None = None):
+    """Send the text of every bus position that arrives from ``connected_at`` (UTC) on to one client's feed.
+
+    A client sees nothing that arrived before it connected, and all that comes later, however
+    old its own timestamp. Each client has its own feed and checkpoint.
+    """
+    new = dedup_stream(stream.where(F.col("received_at") >= F.lit(connected_at).cast("timestamp")))
+    text = F.to_json(F.struct("bus_id", "timestamp", "location", "speed"), {"ignoreNullFields": "false"})
+    return (new.select("seq", text.alias("json")).writeStream.format("parquet").option("path", feed)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
 def map_contents(spark: SparkSession, feed: str) -> DataFrame:
     """What the self-clearing map currently shows, from the published feed."""
     return bus_ops.recent_positions(spark.read.parquet(feed)).select("seq", "json")

@@ -129,7 +129,7 @@ def test_passenger_statistics_stream_equals_batch(spark, sf, tmp_path):
     out = str(tmp_path / "out")
     for upto in (2, PARTS):
         feed(src, paths, upto)
-        for q in pax_stream.start_statistics(stream_folder(spark, src, schema, 1), out, str(tmp_path / "chk")):
+        for q in pax_stream.start_statistics(stream_folder(spark, src, schema, 1), out, str(tmp_path / "chk"), {"availableNow": True}):
             run_to_end(q)
     got = {r["bus_id"]: tuple(r)[1:] for r in pax_stream.current_statistics(spark, out).collect()}
     totals = {r["bus_id"]: r["total_passengers"] for r in bus_plans.passenger_totals(spark, sf).collect()}
@@ -168,3 +168,52 @@ def test_batch_listing_needs_markers_only_when_the_committer_writes_them(spark,
         else:
             conf.set(key, before)
     assert batch_ids(spark, str(tmp_path / "missing")) == []
+
+
+def test_fleet_average_is_published_every_twenty_seconds_with_messages_only(spark, sf, tmp_path):
+    paths, schema = split_by_arrival(spark, sf, "bus_readings", str(tmp_path / "parts"))
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    os.makedirs(src)
+    feed(src, paths, 1)
+    queries = pax_stream.start_statistics(stream_folder(spark, src, schema), out, str(tmp_path / "chk"))
+    try:
+        queries[0].processAllAvailable()
+        emitted = lambda: len([name for name in os.listdir(out + "/fleet_average") if name.startswith("batch_id=")])
+        assert emitted() == 1
+        feed(src, paths, PARTS)
+        queries[0].processAllAvailable()
+        assert emitted() == 2 and queries[0].lastProgress["timestamp"][17:19] in ("00", "20", "40")
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def test_broker_topic_is_json_lines_and_equals_the_batch_job(spark, sf, tmp_path):
+    from civicflow.plans import streams
+    got = sorted(map(tuple, streams.air_quality_broker_processor(spark, sf).collect()), key=str)
+    assert got == sorted(map(tuple, air_plans.air_quality_broker_processor(spark, sf).collect()), key=str)
+
+
+def test_a_second_run_leaves_one_snapshot(spark, sf, tmp_path):
+    from civicflow.plans import service
+    target = str(tmp_path / "histories.parquet")
+    first = service.service_history_snapshot(spark, sf, every=1000, snapshot=target).collect()
+    second = service.service_history_snapshot(spark, sf, snapshot=target).collect()
+    assert first != second and [n for n in os.listdir(tmp_path) if not n.startswith(".")] == ["histories.parquet"]
+    assert spark.read.parquet(target).count() == len(second)
+    assert service.service_history_snapshot(spark, sf, every=10**9, snapshot=str(tmp_path / "none.parquet")).count() == 0
+    assert not (tmp_path / "none.parquet").exists()
+
+
+def test_each_client_gets_positions_from_its_connection_on(spark, sf):
+    import json
+    from civicflow.plans import streams
+    positions = {r["seq"]: r for r in read_table(spark, sf, "station_positions").collect()}
+    for since in ("2025-03-17 00:00:00Z", "2025-03-20 12:00:00Z"):
+        expected = {seq for seq, r in positions.items() if r["received_at"].isoformat(" ") >= since[:-1]}
+        got = streams.live_position_feed(spark, sf, since).collect()
+        assert len(got) == len(expected) and {r["seq"] for r in got} == expected
+        for row in got[:200]:
+            text, p = json.loads(row["json"]), positions[row["seq"]]
+            assert (text["bus_id"], text["timestamp"], text["speed"]) == (p["bus_id"], p["timestamp"], p["speed"])
+            assert text["location"] == (p["location"] and p["location"].asDict())
