@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from civicflow.llm.bpe import slices
 from civicflow.llm.common import map_batches, texts_of
+from civicflow.session import cut_lineage
 
 WORD = re.compile(r"\w+")
 QUOTES = "\"“”„«»"
@@ -32,8 +33,8 @@ SAMPLE = 20_000
 #: Beginnings of words that can be terms, in characters.
 SHORTEST, LONGEST = 4, 8
 #: Toxic texts that must have a term, and the least likelihood ratio (G) of its
-#: counts: chance gives a term as much once in ten million.
-LEAST_TEXTS, LEAST_RATIO = 5, 28.0
+#: counts: chance gives a term as much once in 25,000. Higher values miss the terms of rare languages.
+LEAST_TEXTS, LEAST_RATIO = 4, 17.0
 #: Shortest term in which one error is allowed.
 FUZZY = 5
 
@@ -190,7 +191,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> Detector:
     Without a toxic one the lexicon is empty and every text scores low.
     """
     chosen = labels.where("label IS NOT NULL").orderBy(F.xxhash64("doc_id")).limit(SAMPLE)
-    labelled = docs.join(chosen, "doc_id").select("label", "text")
+    # At most SAMPLE short rows, so they go to the texts and not the texts to them.
+    labelled = cut_lineage(docs.sparkSession, docs.join(F.broadcast(chosen), "doc_id").select("label", "text"), "labelled-texts")
     detector = Detector(learn_lexicon(labelled), PRIOR)
     rows = _features(labelled, detector, "label").toPandas()
     if not len(rows):
