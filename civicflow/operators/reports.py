@@ -7,13 +7,20 @@ tasks.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.functions import geo
 from civicflow.operators import scan
+from civicflow.session import ship_package
 
+# Side of a map cell, about a kilometre.
+CELL_DEGREES = 0.01
 EVENT_ORDER = ["timestamp", "seq"]
+# Slopes nearer to 0 are rounding.
+LEAST_SLOPE = 1e-6
 PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99, "p999_ms": 0.999}
 
 
@@ -81,6 +88,23 @@ def delivery_latency(messages: DataFrame, chunk_rows: int = scan.DEFAULT_CHUNK_R
                    for name, share in PERCENTILES.items()]))
 
 
+def inside_areas(points: DataFrame, areas: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
+    """``points`` (``lat``, ``lon``) with the ``location`` of every area rectangle they are in.
+
+    The map is cut into square cells: a point meets only rectangles that reach into its own
+    cell, however many there are elsewhere. Edges count as in ``min <= x < max``.
+    """
+    number = lambda degrees: F.floor(F.col(degrees) / cell)
+    cells = areas.where("lat_min < lat_max AND lon_min < lon_max").select(
+        "location", "lat_min", "lat_max", "lon_min", "lon_max",
+        F.explode(F.sequence(number("lat_min"), number("lat_max"))).alias("_row"), number("lon_min").alias("_from"), number("lon_max").alias("_to"))
+    cells = cells.withColumn("_column", F.explode(F.sequence("_from", "_to"))).drop("_from", "_to")
+    placed = points.where("lat IS NOT NULL AND lon IS NOT NULL").withColumns({"_row": number("lat"), "_column": number("lon")})
+    return placed.join(cells, ["_row", "_column"]).where(
+        "lat >= lat_min AND lat < lat_max AND lon >= lon_min AND lon < lon_max").drop(
+        "_row", "_column", "lat_min", "lat_max", "lon_min", "lon_max")
+
+
 def restricted_exposure(valid: DataFrame, air: DataFrame, areas: DataFrame,
                         chunk_rows: int = scan.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Reports per bus and hour, and how many of them were made inside an area
@@ -88,9 +112,7 @@ def restricted_exposure(valid: DataFrame, air: DataFrame, areas: DataFrame,
     ``restricted``) was restricted."""
     reports = valid.select("seq", "bus_id", "timestamp", "location.lat", "location.lon",
                            _hour(F.floor(F.col("timestamp") * 1e6).cast("long")).alias("hour"))
-    inside = reports.join(areas.select("location", "lat_min", "lat_max", "lon_min", "lon_max"),
-                          (F.col("lat") >= F.col("lat_min")) & (F.col("lat") < F.col("lat_max"))
-                          & (F.col("lon") >= F.col("lon_min")) & (F.col("lon") < F.col("lon_max")))
+    inside = inside_areas(reports, areas)
     # Air readings stand before reports of the same time.
     events = (air.select("location", "timestamp", F.lit(0).alias("kind"), "seq", "restricted")
               .unionByName(inside.select("location", "timestamp", F.lit(1).alias("kind"), "seq", "bus_id", "hour"),
@@ -105,3 +127,43 @@ def restricted_exposure(valid: DataFrame, air: DataFrame, areas: DataFrame,
             .unionByName(exposed.select("bus_id", "hour", F.lit(0).alias("all"), F.lit(1).alias("exposed")))
             .groupBy("bus_id", "hour")
             .agg(F.sum("all").alias("reports"), F.sum("exposed").alias("restricted_reports")))
+
+
+def line_waits(stops: DataFrame, chunk_rows: int = scan.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Gaps between a line's successive arrivals, by the UTC hour of day of the later one.
+
+    ``mean_wait`` is how long a passenger waits who comes at a random moment of these gaps:
+    long gaps catch more passengers than short ones.
+    """
+    key, order = ["line"], ["arrived_at", "stop_id"]
+    rows = scan.assign_chunks(stops.where("line <> ''").select(*key, *order), key, order, chunk_rows)
+    rows = scan.running(rows, key, order, F.col("arrived_at"), "max", False, "before").where("before IS NOT NULL")
+    gaps = rows.select("line", F.hour(F.timestamp_seconds("arrived_at")).alias("hour"), (F.col("arrived_at") - F.col("before")).alias("gap"))
+    total = F.sum("gap")
+    return gaps.groupBy("line", "hour").agg(
+        F.count("*").alias("gaps"), F.avg("gap").alias("mean_gap"), F.max("gap").alias("longest_gap"),
+        F.when(total > 0, F.sum(F.col("gap") * F.col("gap")) / (2 * total)).alias("mean_wait"))
+
+
+def median_trends(daily: DataFrame, keys: list[str]) -> DataFrame:
+    """The median slope over all pairs of days of each series (``keys``, ``day``, ``value``).
+
+    Single bad days hardly move it. A series has one value a day, so its days fit into one
+    row and their pairs into one array; a series of one day has no trend.
+    """
+    series = daily.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(
+        F.unix_date("day").alias("day"), "value"))).alias("days")).where(F.size("days") > 1)
+
+    def run(batches):
+        for batch in batches:
+            slopes = []
+            for days in batch["days"]:
+                day, value = (days.values.field(name).to_numpy().astype(float) for name in ("day", "value"))
+                a, b = np.triu_indices(len(day), 1)
+                slope = float(np.median((value[b] - value[a]) / (day[b] - day[a])))
+                slopes.append(slope if abs(slope) >= LEAST_SLOPE else 0.0)
+            yield pa.RecordBatch.from_arrays([*(batch[k] for k in keys), pa.array([len(d) for d in batch["days"]], pa.int64()),
+                                              pa.array(slopes, pa.float64())], [*keys, "days", "slope_per_day"])
+
+    ship_package(daily.sparkSession)
+    return series.mapInArrow(run, ", ".join(f"{k} string" for k in keys) + ", days long, slope_per_day double")

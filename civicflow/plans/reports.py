@@ -9,9 +9,11 @@ from civicflow.functions import air as A
 from civicflow.operators import reports
 from civicflow.plans.air import VALID_AIR_SQL, air_readings
 from civicflow.plans.bus import DISTINCT_VALID_BUS_SQL, valid_bus_messages
-from civicflow.sources.air_json import strict_json
+from civicflow.sources.air_json import is_one_json_value, parse_air_payload, strict_json
 from civicflow.sources.tables import distinct_messages, read_table
 
+POLLUTANTS = ["pm2_5", "pm10", "no2", "co2", "o3", "so2"]
+
 
 def fault_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which faults keep coming back: per bus and error code, how often and when."""
@@ -46,6 +48,25 @@ def restricted_area_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
                                        read_table(spark, data_dir, "air_areas"))
 
 
+def line_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long passengers wait at the station for each line, by hour of day, to improve the timetable."""
+    return reports.line_waits(distinct_messages(read_table(spark, data_dir, "station_stops"), "stop_id"))
+
+
+def air_quality_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the air gets better or worse: the lasting daily change of each pollutant at each location.
+
+    A reading counts for the pollutants it has, so it need not be complete.
+    """
+    messages = distinct_messages(read_table(spark, data_dir, "air_messages").select("seq", "value"))
+    readings = messages.where(is_one_json_value(F.col("value"))).select(parse_air_payload(F.col("value")).alias("p")).select("p.*").where(
+        "location IS NOT NULL AND timestamp IS NOT NULL")
+    values = readings.select("location", F.to_date(F.timestamp_seconds("timestamp")).alias("day"), F.explode(F.create_map(
+        *(x for name in POLLUTANTS for x in (F.lit(name), F.col(name))))).alias("pollutant", "value"))
+    daily = values.where("value IS NOT NULL").groupBy("location", "pollutant", "day").agg(F.avg("value").alias("value"))
+    return reports.median_trends(daily, ["location", "pollutant"])
+
+
 # Reference SQL (DuckDB), used by the tests.
 
 FAULT_CODES_SQL = f"""WITH {DISTINCT_VALID_BUS_SQL},
@@ -92,3 +113,22 @@ exposed AS (SELECT DISTINCT seq FROM (
 SELECT bus_id, date_trunc('hour', make_timestamp(CAST(floor(timestamp * 1e6) AS BIGINT))) AS hour,
        count(*) AS reports, count(e.seq) AS restricted_reports
 FROM valid_bus b LEFT JOIN exposed e ON e.seq = b.seq GROUP BY ALL"""
+
+
+LINE_WAITS_SQL = """WITH s AS (SELECT DISTINCT stop_id, line, arrived_at FROM station_stops WHERE line <> ''),
+g AS (SELECT line, CAST(hour(make_timestamp(CAST(floor(arrived_at * 1e6) AS BIGINT))) AS INT) AS hour,
+             arrived_at - lag(arrived_at) OVER (PARTITION BY line ORDER BY arrived_at, stop_id) AS gap FROM s)
+SELECT line, hour, count(*) AS gaps, avg(gap) AS mean_gap, max(gap) AS longest_gap,
+       CASE WHEN sum(gap) > 0 THEN sum(gap * gap) / (2 * sum(gap)) END AS mean_wait FROM g WHERE gap IS NOT NULL GROUP BY ALL"""
+
+AIR_TRENDS_SQL = f"""WITH m AS (SELECT DISTINCT seq, value FROM air_messages WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+    AND json_type(value, '$.location') = 'VARCHAR' AND json_type(value, '$.timestamp') IN ('BIGINT', 'UBIGINT', 'DOUBLE')),
+v AS (SELECT value, unnest({POLLUTANTS}) AS pollutant FROM m),
+d AS (SELECT json_extract_string(value, '$.location') AS location, pollutant,
+             CAST(make_timestamp(CAST(floor(CAST(json_extract(value, '$.timestamp') AS DOUBLE) * 1e6) AS BIGINT)) AS DATE) AS day,
+             avg(CAST(json_extract(value, '$.' || pollutant) AS DOUBLE)) AS value
+      FROM v WHERE json_type(value, '$.' || pollutant) IN ('BIGINT', 'UBIGINT', 'DOUBLE') GROUP BY ALL),
+p AS (SELECT a.location, a.pollutant, median((b.value - a.value) / (b.day - a.day)) AS slope
+      FROM d a JOIN d b ON a.location = b.location AND a.pollutant = b.pollutant AND a.day < b.day GROUP BY ALL)
+SELECT location, pollutant, (SELECT count(*) FROM d WHERE d.location = p.location AND d.pollutant = p.pollutant) AS days,
+       CASE WHEN abs(slope) < 1e-6 THEN 0 ELSE slope END AS slope_per_day FROM p"""

@@ -14,7 +14,7 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 TABLES = ["bus_readings", "air_messages", "station_positions", "bus_frames", "bus_payloads",
-          "key_samples", "air_areas", "image_files", "tall_rows", "weight_rows", "run_outputs"]
+          "key_samples", "air_areas", "station_stops", "image_files", "tall_rows", "weight_rows", "run_outputs"]
 
 
 def data_root() -> str:

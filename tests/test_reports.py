@@ -23,3 +23,12 @@ def test_exposure_across_chunks(spark, small_dir):
     out = reports.restricted_exposure(valid_bus_messages(spark, small_dir), air,
                                       read_table(spark, small_dir, "air_areas"), chunk_rows=60)
     assert_same(out, duck(small_dir), jobs.RESTRICTED_EXPOSURE_SQL, ["bus_id", "hour"])
+
+
+def test_points_meet_only_areas_around_them(spark):
+    areas = [("a", 0.0, 0.03, -0.015, 0.005), ("b", 0.02, 0.02, 0.0, 1.0), ("c", -0.005, 0.01, -0.005, 0.01), ("c", 0.0, 1.0, 0.0, 1.0)]
+    points = [(0.0, 0.0), (0.03, 0.0), (0.01, 0.0049), (-0.005, -0.005), (0.5, 0.999), (1.0, 0.5), (None, 0.0), (float("nan"), 0.0)]
+    got = reports.inside_areas(spark.createDataFrame(points, "lat double, lon double"), spark.createDataFrame(
+        areas, "location string, lat_min double, lat_max double, lon_min double, lon_max double"))
+    expected = [(lat, lon, name) for lat, lon in points if lat is not None for name, a, b, c, d in areas if a <= lat < b and c <= lon < d]
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
