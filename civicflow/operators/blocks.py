@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from civicflow.session import ship_package
 
-#: Rows and columns of a block: 2 MB of numbers.
-BLOCK = 512
+#: Rows and columns of a block: half a megabyte of numbers.
+BLOCK = 256
 
 
 def cut_at_blocks(pieces: DataFrame, size: int) -> DataFrame:
@@ -71,9 +71,11 @@ def multiply(a: DataFrame, b: DataFrame, size: int = BLOCK) -> DataFrame:
 
     products = left.join(right, "inner_block").select("i", "j", "a", "b").mapInArrow(product, "i long, j long, cells array<double>")
     blocks = products.groupBy("i", "j").agg(vector_to_array(Summarizer.sum(array_to_vector("cells"))).alias("cells"))
-    rows = blocks.select("i", "j", "cells", F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("r"))
-    return rows.select((F.col("i") * size + F.col("r")).alias("row"), (F.col("j") * size).alias("col"), F.slice(
-        "cells", F.col("r") * size + 1, F.lit(size)).alias("values")).where(F.exists("values", lambda x: x != 0))
+    # Rows are cut out before they are dealt out, so that none carries its whole block along.
+    rows = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda r: F.slice("cells", r * size + 1, F.lit(size)))
+    return blocks.select("i", "j", F.posexplode(rows).alias("r", "values")).select(
+        (F.col("i") * size + F.col("r")).alias("row"), (F.col("j") * size).alias("col"), "values").where(
+        F.exists("values", lambda x: x != 0))
 
 
 def read_ranges(matrix: DataFrame, ranges: DataFrame, size: int = BLOCK) -> DataFrame:
