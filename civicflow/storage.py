@@ -38,7 +38,7 @@ def replace_table_file(df: DataFrame, path: str) -> None:
     spark = df.sparkSession
     target, files = _path(spark, path)
     folder = f"{path}.{uuid.uuid4().hex}.tmp"
-    df.coalesce(1).write.parquet(folder)
+    df.repartition(1).write.parquet(folder)  # Only the writing is left to one task.
     part = next(name for name in names_in(spark, folder) if name.startswith("part-"))
     _rename(spark, _path(spark, f"{folder}/{part}")[0], target, files, True)
     files.delete(_path(spark, folder)[0], True)
