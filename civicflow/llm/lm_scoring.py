@@ -1,11 +1,15 @@
 """Score documents by how well each word follows from the words on both sides.
 
 A window network sees two words before and two after a hidden word and predicts
-the hidden word's frequency class; how probable the word is in its class comes
-from counts over all documents. A document's score is the mean logarithm over
-all its words. The network starts from a bounded sample; then every partition
-of the corpus trains a copy on all words of its documents, and the copies are
-averaged: a word's vector over the partitions that have the word.
+the hidden word's class in two steps: one of eight branches, then one of the
+branch's eight classes. A class holds words that keep like company in all
+documents; how probable a word is in its class comes from its count. A
+document's score is the mean logarithm over all its words. The network starts
+from a bounded sample; then every partition of the corpus trains a copy on all
+words of its documents, and the copies are averaged: a word's vector over the
+partitions that have the word.
+
+An empty table gives no rows. Equal texts get equal scores, also under one id.
 """
 
 from __future__ import annotations
@@ -22,7 +26,11 @@ from civicflow.session import cut_lineage
 
 #: Occurrences from which a word is known by name; all rarer ones share one probability.
 LEAST_COUNT = 5
-CLASSES, WIDTH, HIDDEN = 64, 16, 48
+WIDTH, HIDDEN = 8, 32
+#: Classes are the leaves of a binary tree of twice this depth; its upper half leads to a branch.
+DEPTH = 3
+BRANCHES = 2 ** DEPTH
+COMPANY = [f"company{i}" for i in range(2 * DEPTH)]
 SIDES = (-2, -1, 1, 2)
 #: Documents for the starting network, and the distance between the words of them that it learns to predict.
 SAMPLE, STRIDE = 2_000, 4
@@ -37,14 +45,30 @@ def word_hashes(text: str) -> np.ndarray:
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """How often every word of the corpus occurs, by hash."""
+    """How often every word of the corpus occurs, by hash, and in which company.
+
+    The company of a word is a few sums over its occurrences: each takes one
+    bit of the hash of the word before or after as 1 or -1, and no word as 0.
+    Words that stand next to the same words have like sums for their number.
+    """
     def start():
         def work(batch):
-            words, n = np.unique(np.concatenate([word_hashes(t) for t in texts_of(batch)]), return_counts=True)
-            yield {"word": words, "n": n}
+            texts = [word_hashes(t) for t in texts_of(batch)]
+            hashes, ends = np.concatenate(texts), np.cumsum([len(t) for t in texts])
+            words, at, n = np.unique(hashes, return_inverse=True, return_counts=True)
+            columns = {"word": words, "n": n}
+            inner = np.ones(len(hashes) + 1, bool)
+            inner[np.r_[0, ends]] = False
+            for i, name in enumerate(COMPANY):
+                sign = ((hashes >> (20 + i)) & 1) * 2 - 1
+                near = np.r_[0, sign[:-1]] * inner[:-1] if i % 2 else np.r_[sign[1:], 0] * inner[1:]
+                columns[name] = np.bincount(at, near[:len(at)], len(words)).astype(np.int64)
+            yield columns
         return work
 
-    return map_batches(docs.select("text"), start, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    sums = ["n", *COMPANY]
+    return map_batches(docs.select("text"), start, "word long, " + ", ".join(f"{c} long" for c in sums)).groupBy("word").agg(
+        *(F.sum(c).alias(c) for c in sums))
 
 
 @dataclass
@@ -61,26 +85,48 @@ class Words:
         return np.where(self.known[at] == hashes, at, len(self.known)) if len(self.known) else np.zeros(len(hashes), np.int64)
 
 
+def company_classes(n: np.ndarray, company: np.ndarray) -> np.ndarray:
+    """Class of each word: halve all occurrences by the first kind of company, each half by the next, and so on."""
+    group = np.zeros(len(n), np.int64)
+    for sums in company.T:
+        order = np.lexsort((sums / np.maximum(n, 1), group))
+        upto = np.cumsum(n[order]) - n[order] / 2
+        total = np.bincount(group, n)
+        middle = (np.cumsum(total) - total / 2)[group[order]]
+        group[order] = 2 * group[order] + (upto > middle)
+    return group
+
+
 def vocabulary(counts: DataFrame) -> Words:
-    """All words but the rarest, cut into classes of equal total frequency; unknown words are a class."""
-    kinds, top = counts.count(), counts.where(F.col("n") >= LEAST_COUNT).toArrow()
-    word, n = top["word"].to_numpy(), top["n"].to_numpy().astype(float)
-    order = np.lexsort((word, -n))
-    word, n = word[order], n[order]
-    group = np.minimum(np.cumsum(n) / max(n.sum(), 1) * (CLASSES - 1), CLASSES - 2).astype(np.int64)
-    share = np.log(n / np.maximum(np.bincount(group, n, CLASSES), 1)[group])
-    order = np.argsort(word)
-    return Words(word[order], np.r_[group[order], CLASSES - 1],
-                 np.r_[share[order], -np.log(max(kinds - len(n), 1))].astype(np.float32))
+    """All words but the rarest, in classes of like company; the rarest together are one word of the same kind."""
+    sums = ["n", *COMPANY]
+    top = counts.where(F.col("n") >= LEAST_COUNT).toArrow()
+    rare = counts.where(F.col("n") < LEAST_COUNT).agg(F.count("*"), *(F.coalesce(F.sum(c), F.lit(0)) for c in sums)).first()
+    order = np.argsort(top["word"].to_numpy())
+    table = np.column_stack([np.r_[top[c].to_numpy()[order], r] for c, r in zip(sums, rare[1:])]).astype(float)
+    n = np.maximum(table[:, 0], 1)
+    group = company_classes(n, table[:, 1:])
+    share = np.log(n / np.bincount(group, n)[group])
+    share[-1] -= np.log(max(rare[0], 1))
+    return Words(top["word"].to_numpy()[order], group, share.astype(np.float32))
 
 
 def new_network(words: Words, seed: int = 3) -> list[np.ndarray]:
+    """Word vectors, the hidden layer, the output layer for both steps, and what the branch adds to the second."""
     random = np.random.default_rng(seed)
-    sizes = ((len(words.group) + 1, WIDTH), (len(SIDES) * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
-    spread = (0.5, (len(SIDES) * WIDTH) ** -0.5, 0, HIDDEN ** -0.5, 0)
+    sizes = ((len(words.group) + 1, WIDTH), (len(SIDES) * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, 2 * BRANCHES), (2 * BRANCHES,),
+             (BRANCHES, BRANCHES))
+    spread = (0.5, (len(SIDES) * WIDTH) ** -0.5, 0, HIDDEN ** -0.5, 0, 0)
     return [random.normal(0, k, s).astype(np.float32) for k, s in zip(spread, sizes)]
 
 
+def _outputs(net: list[np.ndarray], h: np.ndarray, branch: np.ndarray) -> np.ndarray:
+    """Unscaled logarithms of both steps, the second given the true branch."""
+    z = (h @ net[3] + net[4]).reshape(-1, 2, BRANCHES)
+    z[:, 1] += net[5][branch]
+    return z
+
+
 def _stream(texts, words: Words) -> np.ndarray:
     """Word numbers of all texts in one row, with two edges before, between and after the texts."""
     edge = np.full(2, len(words.group), np.int32)
@@ -97,18 +143,22 @@ def train(net: list[np.ndarray], stream: np.ndarray, group: np.ndarray, rate: fl
     """
     places = np.flatnonzero(stream < len(group))[::stride]
     order = np.random.default_rng(len(places)).permutation(places)
-    vectors, columns = net[0].reshape(-1), np.arange(WIDTH)
+    vectors, columns, one = net[0].reshape(-1), np.arange(WIDTH), np.eye(BRANCHES, dtype=np.float32)
     for at in range(0, len(order), batch):
         chosen = order[at:at + batch]
         around = stream[chosen[:, None] + np.array(SIDES)]
         x = net[0][around].reshape(len(chosen), -1)
         h = np.tanh(x @ net[1] + net[2])
-        z = h @ net[3] + net[4]
-        slope = np.exp(z - z.max(1, keepdims=True))
-        slope /= slope.sum(1, keepdims=True)
-        slope[np.arange(len(chosen)), group[stream[chosen]]] -= 1
-        back = slope @ net[3].T * (1 - h * h)
+        branch, leaf = np.divmod(group[stream[chosen]], BRANCHES)
+        slope = np.exp(_outputs(net, h, branch))
+        slope /= slope.sum(2, keepdims=True)
+        true = one[branch]
+        slope[:, 0] -= true
+        slope[:, 1] -= one[leaf]
         step = rate / len(chosen)
+        net[5] -= step * (true.T @ slope[:, 1])
+        slope = slope.reshape(len(chosen), -1)
+        back = slope @ net[3].T * (1 - h * h)
         inputs = step * 8 * (back @ net[1].T)
         net[3] -= step * (h.T @ slope)
         net[4] -= step * slope.sum(0)
@@ -193,9 +243,10 @@ def score(docs: DataFrame, model: tuple[Words, list[np.ndarray]]) -> DataFrame:
             for at in range(0, len(ids), 4096):
                 chosen, near = ids[at:at + 4096], net[0][padded[at:at + 4100]]
                 h = np.tanh(sum(near[i:i + len(chosen)] @ w for i, w in sides) + net[2])
-                z = h @ net[3] + net[4]
-                total += float((z[np.arange(len(chosen)), words.group[chosen]] + words.share[chosen]
-                                - np.log(np.exp(z).sum(1))).sum(dtype=np.float64))
+                branch, leaf = np.divmod(words.group[chosen], BRANCHES)
+                z, row = _outputs(net, h, branch), np.arange(len(chosen))
+                total += float((z[row, 0, branch] + z[row, 1, leaf] + words.share[chosen]
+                                - np.log(np.exp(z).sum(2)).sum(1)).sum(dtype=np.float64))
             return total
 
         def work(batch):
