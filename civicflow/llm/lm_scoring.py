@@ -27,10 +27,9 @@ from civicflow.session import cut_lineage
 #: Occurrences from which a word is known by name; all rarer ones share one probability.
 LEAST_COUNT = 5
 WIDTH, HIDDEN = 8, 32
-#: Classes are the leaves of a binary tree of twice this depth; its upper half leads to a branch.
-DEPTH = 3
-BRANCHES = 2 ** DEPTH
-COMPANY = [f"company{i}" for i in range(2 * DEPTH)]
+#: Kinds of company that words are split by, twice: the first splits lead to a branch, the others to a class.
+COMPANY = ["before", "after", "around"]
+BRANCHES = 2 ** len(COMPANY)
 SIDES = (-2, -1, 1, 2)
 #: Documents for the starting network, and the distance between the words of them that it learns to predict.
 SAMPLE, STRIDE = 2_000, 4
@@ -47,8 +46,8 @@ def word_hashes(text: str) -> np.ndarray:
 def word_counts(docs: DataFrame) -> DataFrame:
     """How often every word of the corpus occurs, by hash, and in which company.
 
-    The company of a word is a few sums over its occurrences: each takes one
-    bit of the hash of the word before or after as 1 or -1, and no word as 0.
+    The company of a word is three sums over its occurrences: each takes one
+    bit of the hash of the word before, after or both as 1 or -1, and no word as 0.
     Words that stand next to the same words have like sums for their number.
     """
     def start():
@@ -59,10 +58,11 @@ def word_counts(docs: DataFrame) -> DataFrame:
             columns = {"word": words, "n": n}
             inner = np.ones(len(hashes) + 1, bool)
             inner[np.r_[0, ends]] = False
-            for i, name in enumerate(COMPANY):
-                sign = ((hashes >> (20 + i)) & 1) * 2 - 1
-                near = np.r_[0, sign[:-1]] * inner[:-1] if i % 2 else np.r_[sign[1:], 0] * inner[1:]
-                columns[name] = np.bincount(at, near[:len(at)], len(words)).astype(np.int64)
+            signs = [((hashes >> bit) & 1) * 2 - 1 for bit in (20, 21, 22, 23)]
+            before, other_before = (np.r_[0, s[:-1]][:len(at)] * inner[:-1] for s in signs[:2])
+            after, other_after = (np.r_[s[1:], 0][:len(at)] * inner[1:] for s in signs[2:])
+            for name, near in zip(COMPANY, (before, after, other_before + other_after)):
+                columns[name] = np.bincount(at, near, len(words)).astype(np.int64)
             yield columns
         return work
 
@@ -86,9 +86,9 @@ class Words:
 
 
 def company_classes(n: np.ndarray, company: np.ndarray) -> np.ndarray:
-    """Class of each word: halve all occurrences by the first kind of company, each half by the next, and so on."""
+    """Class of each word: halve all occurrences by each kind of company in turn, twice."""
     group = np.zeros(len(n), np.int64)
-    for sums in company.T:
+    for sums in [*company.T] * 2:
         order = np.lexsort((sums / np.maximum(n, 1), group))
         upto = np.cumsum(n[order]) - n[order] / 2
         total = np.bincount(group, n)
