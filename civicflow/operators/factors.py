@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from civicflow.session import cut_lineage, ship_package
 
-#: Triangles of one matrix are reduced in this many tasks before the last one.
-FAN_IN = 32
+#: Triangles of one matrix are reduced in this many tasks, step by step, before the last one.
+FAN_IN = (32, 4)
+#: Rows and columns that are reduced at a time.
+PANEL = 256
 #: Squared errors below this are rounding.
 ROUNDING = 1e-9
 #: Numbers in one slice of all images of a size.
@@ -26,30 +28,62 @@ SLICE_CELLS = 1 << 20
 
 
 class Triangle:
-    """The rows added so far, reduced whenever they are twice as many as columns."""
+    """The rows added so far: as they are, or reduced to a triangle once they are more than the columns.
+
+    Rows are rotated into the triangle in place, ``PANEL`` of them and of its columns at a time, so that a wide
+    matrix takes little more memory than the triangle.
+    """
 
     def __init__(self):
+        self.square: np.ndarray | None = None
         self.parts: list[np.ndarray] = []
         self.rows = 0
 
     def add(self, rows: np.ndarray) -> None:
         self.parts.append(rows)
         self.rows += len(rows)
-        if self.rows >= 2 * rows.shape[1]:
-            self.parts = [self.reduced()]
-            self.rows = len(self.parts[0])
+        if self.rows > max(PANEL, rows.shape[1] if self.square is None else 0):
+            self._reduce(rows.shape[1])
 
     def reduced(self) -> np.ndarray:
-        stack = np.concatenate(self.parts)
-        return np.linalg.qr(stack, mode="r") if len(stack) > stack.shape[1] else stack
+        if self.parts and (self.square is not None or self.rows > self.parts[0].shape[1]):
+            self._reduce(self.parts[0].shape[1])
+        return np.concatenate(self.parts) if self.square is None else self.square
+
+    def _reduce(self, width: int) -> None:
+        if self.square is None:
+            self.square = np.zeros((width, width))
+        block: list[np.ndarray] = []
+        while self.parts:
+            block.append(self.parts.pop())
+            if not self.parts or sum(map(len, block)) >= PANEL:
+                rows, block = np.concatenate(block), []
+                step = PANEL if width > PANEL else len(rows)
+                for at in range(0, len(rows), step):
+                    self._rotate(rows[at:at + step])
+        self.rows = 0
+
+    def _rotate(self, rows: np.ndarray) -> None:
+        # Rows of another triangle begin with zeros, which need no work.
+        first = int(rows.any(axis=0).argmax()) // PANEL * PANEL
+        rows = rows[:, first:]
+        for at in range(first, len(self.square), PANEL):
+            panel = self.square[at:at + PANEL, at:]
+            stack = np.concatenate([panel, rows])
+            if stack.shape[1] <= PANEL:
+                panel[:] = np.linalg.qr(stack, mode="r")
+            else:
+                q, r = np.linalg.qr(stack[:, :PANEL], mode="complete")
+                rest = q.T @ stack[:, PANEL:]
+                panel[:, :PANEL], panel[:, PANEL:], rows = r[:PANEL], rest[:PANEL], rest[PANEL:]
 
 
 def right_vectors(triangle: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(s descending, V by columns), one for every column; the largest entry of each vector is positive."""
     width = triangle.shape[1]
-    square = np.zeros((max(width, len(triangle)), width))
-    square[:len(triangle)] = triangle
-    _, s, vt = np.linalg.svd(square, full_matrices=False)
+    if len(triangle) < width:
+        triangle = np.concatenate([triangle, np.zeros((width - len(triangle), width))])
+    s, vt = np.linalg.svd(triangle, full_matrices=False)[1:]
     flip = np.sign(vt[np.arange(width), np.abs(vt).argmax(axis=1)])
     return s, (vt * np.where(flip == 0, 1, flip)[:, None]).T
 
@@ -64,18 +98,26 @@ def _lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.ascontiguousarray(matrix, np.float64).ravel()))
 
 
+def blocks_of(matrix: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(number, up to ``PANEL`` positions at which it stands) until all are named."""
+    for number in np.unique(matrix):
+        at = np.flatnonzero(matrix == number)
+        for start in range(0, len(at), PANEL):
+            yield number, at[start:start + PANEL]
+
+
 def reduce_rows(rows: DataFrame, read: Callable[[pa.RecordBatch], Iterator[tuple[int, np.ndarray]]] | None = None) -> DataFrame:
     """One triangle per task and matrix, as rows of ``matrix`` (a number) and ``values``.
 
     ``read`` turns a batch into (matrix, rows of it); by default ``rows`` has these columns.
-    A task holds at most twice the triangle, or its own rows if they are fewer.
+    A task holds little more than the triangle, or twice its own rows if they are fewer.
     """
     schema = pa.schema([("matrix", pa.int64()), ("values", pa.list_(pa.float64()))])
 
     def by_matrix(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         matrix = batch["matrix"].to_numpy()
-        for number in np.unique(matrix):
-            yield number, _matrix(batch["values"].take(pa.array(np.flatnonzero(matrix == number))))
+        for number, at in blocks_of(matrix):
+            yield number, _matrix(batch["values"].take(pa.array(at)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         triangles: dict[int, Triangle] = {}
@@ -83,9 +125,12 @@ def reduce_rows(rows: DataFrame, read: Callable[[pa.RecordBatch], Iterator[tuple
             if batch.num_rows:
                 for number, part in (read or by_matrix)(batch):
                     triangles.setdefault(int(number), Triangle()).add(part)
-        for number, triangle in triangles.items():
-            out = triangle.reduced()
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(out), number)), _lists(out)], schema=schema)
+        for number in list(triangles):
+            out = triangles.pop(number).reduced()
+            step = max(1, SLICE_CELLS // out.shape[1])
+            for at in range(0, len(out), step):
+                part = out[at:at + step]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), number)), _lists(part)], schema=schema)
 
     ship_package(rows.sparkSession)
     return rows.mapInArrow(run, "matrix long, values array<double>")
@@ -93,8 +138,10 @@ def reduce_rows(rows: DataFrame, read: Callable[[pa.RecordBatch], Iterator[tuple
 
 def combine(triangles: DataFrame) -> DataFrame:
     """Reduce the triangles of each matrix to one, first in ``FAN_IN`` groups."""
-    spread = triangles.withColumn("part", F.spark_partition_id() % FAN_IN)
-    return reduce_rows(reduce_rows(spread.repartition("matrix", "part").select("matrix", "values")).repartition("matrix"))
+    for groups in FAN_IN:
+        spread = triangles.withColumn("part", F.spark_partition_id() % groups)
+        triangles = reduce_rows(spread.repartition("matrix", "part").select("matrix", "values"))
+    return reduce_rows(triangles.repartition("matrix"))
 
 
 def thin_svd(rows: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -127,8 +174,7 @@ def shared_bases(images: DataFrame, k: int) -> DataFrame:
 
     def by_image(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         matrix, depth = batch["matrix"].to_numpy(), batch["bit_depth"].to_numpy()
-        for number in np.unique(matrix):
-            at = np.flatnonzero(matrix == number)
+        for number, at in blocks_of(matrix):
             yield number, _matrix(batch["pixels"].take(pa.array(at))) / (2.0 ** depth[at] - 1)[:, None]
 
     def slices_of(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
@@ -151,8 +197,8 @@ def shared_bases(images: DataFrame, k: int) -> DataFrame:
         for batch in batches:
             for number, values in zip(batch["matrix"].to_pylist(), batch["values"]):
                 rows.setdefault(number, []).append(values.values.to_numpy())
-        for number, triangle in rows.items():
-            s, v = right_vectors(np.stack(triangle))
+        for number in list(rows):
+            s, v = right_vectors(np.stack(rows.pop(number)))
             kept = min(k, len(s))
             yield pa.RecordBatch.from_pydict({"matrix": [number], "k": pa.array([kept], pa.int32()), "s": [s[:kept]],
                                               "vectors": [v[:, :kept].ravel()]})

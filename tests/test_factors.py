@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -65,3 +67,22 @@ def test_scans_share_bases_and_bad_files_are_kept_apart(spark, small_dir, tmp_pa
 def test_a_name_ends_with_its_extension(spark):
     paths = spark.createDataFrame([("/a/b.png",), ("/a/b.png\n",), ("/a/b.PNG",)], "path string")
     assert [r[0] for r in paths.select(name_matches(F.col("path"), "*.png")).collect()] == [True, False, False]
+
+
+def test_a_wide_matrix_takes_little_more_than_its_triangle(monkeypatch):
+    monkeypatch.setattr(factors, "PANEL", 128, raising=False)
+    width = 1600
+    rng = np.random.default_rng(6)
+    blocks = [rng.normal(size=(200, width)) for _ in range(18)]
+    blocks[3][:, :700] = 0
+    tracemalloc.start()
+    triangle = factors.Triangle()
+    for block in blocks:
+        triangle.add(block.copy())
+    got = triangle.reduced()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    a = np.concatenate(blocks)
+    assert got.shape == (width, width) and np.allclose(got.T @ got, a.T @ a, atol=1e-8)
+    assert np.array_equal(got, np.triu(got))
+    assert peak < 3 * got.nbytes
