@@ -64,9 +64,9 @@ def set_id(items: np.ndarray) -> int:
     return int((mixed ^ (mixed >> np.uint64(30))).sum(dtype=np.uint64).view(np.int64))
 
 
-def signature(items: np.ndarray) -> np.ndarray:
+def signature(items: np.ndarray, words: int = SIGNATURE_WORDS) -> np.ndarray:
     """Parity bits: bit i tells whether an odd number of shingles hash to i."""
-    bits = 64 * SIGNATURE_WORDS
+    bits = 64 * words
     hits = np.bincount(((items >> np.uint64(40)) % np.uint64(bits)).astype(np.int64), minlength=bits)
     return np.packbits((hits & 1).astype(np.uint8)).view(np.uint64)
 
@@ -131,33 +131,36 @@ def _prefixes(docs: DataFrame, words: int, percent: int, ranked: tuple[np.ndarra
     return map_batches(docs, start, "set_id long, n int, signature array<long>, prefix array<long>")
 
 
-def _slice_bits(percent: int) -> int:
-    """Halvings of the hash range after which a slice still tells unlike sets apart.
+def sketch(items: np.ndarray, percent: int) -> np.ndarray:
+    """A signature that grows with the set, so that long sets are told apart as well as short ones.
 
-    Similar sets differ in at most 2 (100 - percent) / (100 + percent) of a
-    set's size. A slice must hold at least that part for sets with little in
-    common to differ more within it alone.
+    Similar sets of n shingles differ in at most 2 n (100 - percent) / (100 + percent).
+    With five times as many bits, unlike sets differ in more than twice as many. The number
+    of 64-bit words is a power of two: a signature whose parts are combined by exclusive or is a shorter one.
     """
-    return max(0, int(np.log2((100 + percent) / max(2 * (100 - percent), 1))))
+    bits = 10 * len(items) * (100 - percent) / (100 + percent)
+    return signature(items, 1 << max(0, int(np.ceil(np.log2(max(bits, 1) / 64)))))
 
 
 def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Whole sets of shingles, and the lowest slice of the hash range cut to 32 bits.
-
-    Sets whose members are cut short differ in no more members than before, so
-    slices never hide a link.
-    """
-    limit = np.uint64((1 << (64 - _slice_bits(percent))) - 1)
-
+    """Whole sets of shingles and their sketches."""
     def start():
         def work(batch):
             for part in slices(batch, 256):
                 sets = [shingles(t, words) for t in texts_of(part)]
                 yield {"set_id": [set_id(s) for s in sets], "n": [len(s) for s in sets], "items": _lists(sets),
-                       "slice": [np.unique(s[:np.searchsorted(s, limit, "right")].astype(np.uint32)).view(np.int32) for s in sets]}
+                       "sketch": _lists([sketch(s, percent) for s in sets])}
         return work
 
-    return map_batches(docs, start, "set_id long, n int, items array<long>, slice array<int>")
+    return map_batches(docs, start, "set_id long, n int, items array<long>, sketch array<long>")
+
+
+def sketch_difference(a: str, b: str) -> Column:
+    """Bits in which two sketches differ, the longer one folded to the length of the other."""
+    def word(x: str) -> str:
+        return f"aggregate(sequence(i, size({x}) - 1, least(size({a}), size({b}))), 0L, (bits, j) -> bits ^ {x}[j])"
+
+    return F.expr(f"aggregate(sequence(0, least(size({a}), size({b})) - 1), 0, (n, i) -> n + bit_count({word(a)} ^ {word(b)}))")
 
 
 def _may_link(percent: int) -> Column:
@@ -181,23 +184,24 @@ def _reaches(percent: int) -> Column:
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole sets are similar enough.
 
-    A slice of each set is compared first: sets that differ too much in it
-    differ too much, and their other shingles need not be fetched. Pairs are
+    Sketches are compared first: sets whose sketches differ too much differ
+    too much, and their shingles need not be fetched. Pairs are
     written before sets are fetched for them, so that Spark knows how many
     there are and moves only the sets that are in a pair while those are few.
     """
     spark = pairs.sparkSession
 
-    def with_common(pairs: DataFrame, part: str) -> DataFrame:
+    def compared(pairs: DataFrame, part: str, by: Column) -> DataFrame:
         pairs = cut_lineage(spark, pairs, "shingle-pairs")
         a, b = (sets.select(F.col("set_id").alias(k), F.col("n").alias(f"{k}_n"), F.col(part).alias(f"{k}_part")) for k in "ab")
         a = a.join(pairs.select("a").distinct(), "a", "left_semi")
         return pairs.join(b, "b").join(a, "a").select(
-            "a", "b", (F.col("a_n") + F.col("b_n")).alias("total"), F.size(F.array_intersect("a_part", "b_part")).alias("common"),
-            (F.size("a_part") + F.size("b_part")).alias("parts"))
+            "a", "b", (F.col("a_n") + F.col("b_n")).alias("total"), by.alias("found"))
 
-    near = with_common(pairs, "slice").where(f"{100 + percent}L * (parts - 2 * common) <= {100 - percent}L * total").select("a", "b")
-    return with_common(near, "items").where(f"100L * common >= {percent}L * (total - common)").select("a", "b")
+    near = compared(pairs, "sketch", sketch_difference("a_part", "b_part")).where(
+        f"{100 + percent}L * found <= {100 - percent}L * total").select("a", "b")
+    return compared(near, "items", F.size(F.array_intersect("a_part", "b_part"))).where(
+        f"100L * found >= {percent}L * (total - found)").select("a", "b")
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
