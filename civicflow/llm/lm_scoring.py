@@ -79,10 +79,24 @@ class Words:
     group: np.ndarray
     share: np.ndarray
 
+    def __post_init__(self) -> None:
+        # Hashes are spread evenly, so their leading bits lead close to the word's place among the sorted ones.
+        self.bits = max(len(self.known).bit_length(), 1)
+        self.starts = np.r_[0, np.cumsum(np.bincount(self._leading(self.known), minlength=2 ** self.bits))].astype(np.int32)
+
+    def _leading(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> (64 - self.bits)) + 2 ** (self.bits - 1)
+
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """Numbers of words; an unknown one gets the last number."""
-        at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-        return np.where(self.known[at] == hashes, at, len(self.known)) if len(self.known) else np.zeros(len(hashes), np.int64)
+        if not len(self.known):
+            return np.zeros(len(hashes), np.int64)
+        at = self.starts.take(self._leading(hashes))
+        rest = np.flatnonzero(self.known.take(at, mode="clip") < hashes)
+        while len(rest):
+            at[rest] += 1
+            rest = rest[(at[rest] < len(self.known)) & (self.known.take(at[rest], mode="clip") < hashes[rest])]
+        return np.where(self.known.take(at, mode="clip") == hashes, at, len(self.known))
 
 
 def company_classes(n: np.ndarray, company: np.ndarray) -> np.ndarray:
@@ -122,18 +136,19 @@ def new_network(words: Words, seed: int = 3) -> list[np.ndarray]:
 
 def _outputs(net: list[np.ndarray], h: np.ndarray, branch: np.ndarray) -> np.ndarray:
     """Unscaled logarithms of both steps, the second given the true branch."""
-    z = (h @ net[3] + net[4]).reshape(-1, 2, BRANCHES)
-    z[:, 1] += net[5][branch]
-    return z
+    bias = np.tile(net[4], (BRANCHES, 1))
+    bias[:, BRANCHES:] += net[5]
+    return (h @ net[3] + bias.take(branch, axis=0)).reshape(-1, 2, BRANCHES)
 
 
 def _stream(texts, words: Words) -> np.ndarray:
     """Word numbers of all texts in one row, with two edges before, between and after the texts."""
-    edge = np.full(2, len(words.group), np.int32)
-    parts = [edge]
-    for text in texts:
-        parts += words.look_up(word_hashes(text)).astype(np.int32), edge
-    return np.concatenate(parts)
+    hashes = [word_hashes(text) for text in texts]
+    sizes = [len(h) for h in hashes]
+    stream = np.full(sum(sizes) + 2 * len(sizes) + 2, len(words.group), np.int32)
+    if hashes:
+        stream[np.arange(sum(sizes)) + np.repeat(np.arange(2, 2 * len(sizes) + 2, 2), sizes)] = words.look_up(np.concatenate(hashes))
+    return stream
 
 
 def train(net: list[np.ndarray], stream: np.ndarray, group: np.ndarray, rate: float, stride: int = 1, batch: int = 256) -> int:
@@ -143,29 +158,30 @@ def train(net: list[np.ndarray], stream: np.ndarray, group: np.ndarray, rate: fl
     """
     places = np.flatnonzero(stream < len(group))[::stride]
     order = np.random.default_rng(len(places)).permutation(places)
-    vectors, columns, one = net[0].reshape(-1), np.arange(WIDTH), np.eye(BRANCHES, dtype=np.float32)
+    vectors, sides, columns = net[0].reshape(-1), np.array(SIDES)[:, None], np.arange(WIDTH)[:, None]
+    classes, one = group.take(stream, mode="clip"), np.eye(BRANCHES, dtype=np.float32)
+    # The branch and the leaf of every class, each as a row with a single 1.
+    truth = np.hstack((one.repeat(BRANCHES, 0), np.tile(one, (BRANCHES, 1))))
+    ones = np.ones(max(batch, BRANCHES), np.float32)
     for at in range(0, len(order), batch):
         chosen = order[at:at + batch]
-        around = stream[chosen[:, None] + np.array(SIDES)]
-        x = net[0][around].reshape(len(chosen), -1)
+        around, own = stream.take(chosen + sides).astype(np.int64), classes.take(chosen)
+        x = net[0].take(around.T.ravel(), axis=0).reshape(len(chosen), -1)
         h = np.tanh(x @ net[1] + net[2])
-        branch, leaf = np.divmod(group[stream[chosen]], BRANCHES)
-        slope = np.exp(_outputs(net, h, branch))
-        slope /= slope.sum(2, keepdims=True)
-        true = one[branch]
-        slope[:, 0] -= true
-        slope[:, 1] -= one[leaf]
-        step = rate / len(chosen)
-        net[5] -= step * (true.T @ slope[:, 1])
-        slope = slope.reshape(len(chosen), -1)
+        slope = np.exp(_outputs(net, h, own // BRANCHES)).reshape(-1, BRANCHES)
+        slope /= (slope @ ones[:BRANCHES])[:, None]
+        slope, true = slope.reshape(len(chosen), -1), truth.take(own, axis=0)
+        slope -= true
+        step, all_rows = rate / len(chosen), ones[:len(chosen)]
+        net[5] -= step * (true[:, :BRANCHES].T @ slope[:, BRANCHES:])
         back = slope @ net[3].T * (1 - h * h)
-        inputs = step * 8 * (back @ net[1].T)
+        inputs = step * 8 * (net[1] @ back.T)
         net[3] -= step * (h.T @ slope)
-        net[4] -= step * slope.sum(0)
+        net[4] -= step * (all_rows @ slope)
         net[1] -= step * (x.T @ back)
-        net[2] -= step * back.sum(0)
+        net[2] -= step * (all_rows @ back)
         # One number at a time: NumPy is several times slower at adding up whole rows.
-        np.subtract.at(vectors, (around.reshape(-1, 1) * np.int64(WIDTH) + columns).ravel(), inputs.ravel())
+        np.subtract.at(vectors, (around[:, None] * WIDTH + columns).ravel(), inputs.ravel())
     return len(order)
 
 
@@ -237,21 +253,24 @@ def score(docs: DataFrame, model: tuple[Words, list[np.ndarray]]) -> DataFrame:
         words, net = shared.value
         sides = [(2 + side, net[1][i * WIDTH:(i + 1) * WIDTH]) for i, side in enumerate(SIDES)]
 
+        ones, starts = np.ones(BRANCHES, np.float32), np.arange(4096) * 2 * BRANCHES
+
         def log_p(ids: np.ndarray) -> float:
             total, edge = 0.0, [len(words.group)] * 2
             padded = np.concatenate((edge, ids, edge))
             for at in range(0, len(ids), 4096):
-                chosen, near = ids[at:at + 4096], net[0][padded[at:at + 4100]]
+                chosen, near = ids[at:at + 4096], net[0].take(padded[at:at + 4100], axis=0)
                 h = np.tanh(sum(near[i:i + len(chosen)] @ w for i, w in sides) + net[2])
-                branch, leaf = np.divmod(words.group[chosen], BRANCHES)
-                z, row = _outputs(net, h, branch), np.arange(len(chosen))
-                total += float((z[row, 0, branch] + z[row, 1, leaf] + words.share[chosen]
-                                - np.log(np.exp(z).sum(2)).sum(1)).sum(dtype=np.float64))
+                branch, leaf = np.divmod(words.group.take(chosen), BRANCHES)
+                z, first = _outputs(net, h, branch), starts[:len(chosen)]
+                total += float((z.take(first + branch) + z.take(first + BRANCHES + leaf) + words.share.take(chosen)
+                                - np.log(np.exp(z).reshape(-1, BRANCHES) @ ones).reshape(-1, 2).sum(1)).sum(dtype=np.float64))
             return total
 
         def work(batch):
             for part in slices(batch, 1024):
-                ids = [words.look_up(word_hashes(t)) for t in texts_of(part)]
+                hashes = [word_hashes(t) for t in texts_of(part)]
+                ids = np.split(words.look_up(np.concatenate(hashes)), np.cumsum([len(h) for h in hashes])[:-1])
                 sums = [log_p(i) for i in ids]
                 yield {"doc_id": part.column("doc_id"), "n_words": [len(i) for i in ids], "log_likelihood": sums,
                        "mean_log_likelihood": [s / len(i) if len(i) else None for s, i in zip(sums, ids)]}
