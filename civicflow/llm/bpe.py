@@ -41,7 +41,7 @@ SHORT, NEVER = 48, 1 << 30
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
 #: Entries of a worker's cache; it starts anew when full.
-CACHE_ENTRIES = 800_000
+CACHE_ENTRIES = 400_000
 
 
 def byte_symbols() -> list[str]:
@@ -171,12 +171,19 @@ class Encoder(dict):
             self[stretch] = packed
         return packed
 
+    def forget(self) -> None:
+        """Empty the cache, so that an idle worker holds no more than the vocabulary."""
+        self.clear()
+        self.pretokens.clear()
+
     def _whole(self, stretch: str) -> str:
         return stretch
 
     def _pack(self, text: str) -> bytes:
-        known, out = self.pretokens, []
-        for token in self.pattern.findall(text):
+        known, out, tokens = self.pretokens, [], self.pattern.findall(text)
+        if len(tokens) == 1 and len(text) <= 64:  # the stretch itself is remembered
+            return known.get(tokens[0]) or array("I", self.table.encode(tokens[0].encode())).tobytes()
+        for token in tokens:
             ids = known.get(token)
             if ids is None:
                 ids = array("I", self.table.encode(token.encode())).tobytes()
@@ -233,7 +240,7 @@ _ENCODERS: dict[tuple[type, str], object] = {}
 
 
 def encoder(kind: type, path: str):
-    """The worker's encoder for a vocabulary file; its cache serves all tasks of the worker."""
+    """The worker's encoder for a vocabulary file. Tasks ``forget`` its cache at their end, the vocabulary stays."""
     if (kind, path) not in _ENCODERS:
         _ENCODERS[kind, path] = kind(path)
     return _ENCODERS[kind, path]
@@ -251,6 +258,8 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
         bpe = encoder(ByteEncoder, vocabulary)
 
         def work(batch):
+            if batch is None:
+                return bpe.forget()
             for part in slices(batch):
                 ids = [bpe.encode(t) for t in texts_of(part)]
                 yield {"doc_id": part.column("doc_id"), "n_tokens": [len(i) // 4 for i in ids], "ids": ids,
@@ -258,7 +267,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
         return work
 
     return map_batches(docs.select("doc_id", "text"), start,
-                       "doc_id long, n_tokens long, ids binary, decoded string")
+                       "doc_id long, n_tokens long, ids binary, decoded string", at_end=True)
 
 
 def slices(batch, rows: int = 256):
@@ -273,6 +282,8 @@ def encoding_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
         bpe = encoder(ByteEncoder, vocabulary)
 
         def work(batch):
+            if batch is None:
+                return bpe.forget()
             rows = []
             for text in texts_of(batch):
                 ids, decoded = bpe.encode(text), hashlib.sha256()
@@ -284,4 +295,4 @@ def encoding_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
         return work
 
     return map_batches(docs.select("doc_id", "text"), start,
-                       "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+                       "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", at_end=True)

@@ -96,7 +96,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int = 2048) -> DataFram
     little-endian unsigned 32-bit). Only documents longer than ``size`` are cut.
     """
     return map_batches(docs, _pieces(vocabulary, size, lambda ids: ids),
-                       "doc_id long, piece int, start long, length long, ids binary")
+                       "doc_id long, piece int, start long, length long, ids binary", at_end=True)
 
 
 def _pieces(vocabulary: str, size: int, of_ids):
@@ -104,6 +104,8 @@ def _pieces(vocabulary: str, size: int, of_ids):
         words = encoder(WordEncoder, vocabulary)
 
         def work(batch):
+            if batch is None:
+                return words.forget()
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch)):
                 ids = words.encode(text) + END_OF_DOCUMENT
@@ -159,7 +161,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = 2048) -> DataFr
     holds only the end mark; an empty table gives no rows.
     """
     pieces = map_batches(docs.select("doc_id", "text"), _pieces(vocabulary, size, zlib.crc32),
-                         "doc_id long, piece int, start long, length long, ids long")
+                         "doc_id long, piece int, start long, length long, ids long", at_end=True)
     # Packing reads the lengths more than once; the texts are tokenised once.
     pieces = cut_lineage(docs.sparkSession, pieces.withColumnRenamed("ids", "ids_crc32"), "token-pieces")
     return pack_pieces(pieces, size)
